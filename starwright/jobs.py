@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.plans import gold, loads, silver
+from starwright.plans import gold, identity, loads, quality, reports, silver
 from starwright.plans.star import Star, read_source
 from starwright.session import configure, scratch_path
 from starwright.sources.storage import Warehouse
@@ -173,3 +173,158 @@ def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "quarantine")
     loads.load_bronze(wh, loads.lines_parser(extract_lines(spark, source_dir)))
     return loads.quarantine(wh)
+
+
+# -- reports --------------------------------------------------------------
+def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_trends(star(spark, source_dir).fact_sales)
+
+
+def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return reports.customer_behavior(s.dim_customers, s.fact_sales)
+
+
+def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return reports.product_performance(s.dim_products, s.fact_sales)
+
+
+def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return reports.top_customers(reports.customer_behavior(s.dim_customers, s.fact_sales), k=100)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return reports.top_products_per_category(reports.product_performance(s.dim_products, s.fact_sales), k=5)
+
+
+def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_summary(star(spark, source_dir).sales)
+
+
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.shipping_lead_times(star(spark, source_dir).sales)
+
+
+def sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_country_month(star(spark, source_dir).sales_wide)
+
+
+def sales_by_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_category_rollup(star(spark, source_dir).sales_wide)
+
+
+def category_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_share_by_year(star(spark, source_dir).sales_wide)
+
+
+def product_yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_yearly_growth(star(spark, source_dir).fact_sales)
+
+
+def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return reports.sales_by_age_band(s.fact_sales, s.dim_customers, LOAD_TIME)
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_cohorts(star(spark, source_dir).fact_sales)
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rfm_scores(star(spark, source_dir).fact_sales, LOAD_TIME)
+
+
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_monthly_customers(star(spark, source_dir).fact_sales)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_order_value_quantiles(star(spark, source_dir).sales)
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_sales_forecast(star(spark, source_dir).sales_wide)
+
+
+# -- data quality ---------------------------------------------------------
+def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return quality.source_tables(lambda t: read_source(spark, source_dir, t))
+
+
+def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.row_counts(_sources(spark, source_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.exact_duplicate_rows(_sources(spark, source_dir))
+
+
+def string_width_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.string_width_check(_sources(spark, source_dir))
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.column_profile(_sources(spark, source_dir))
+
+
+def sales_date_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sales_date_violations(read_source(spark, source_dir, "crm_sales_details"))
+
+
+def sales_amount_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sales_amount_repairs(read_source(spark, source_dir, "crm_sales_details"))
+
+
+def duplicate_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_customer_records(read_source(spark, source_dir, "crm_cust_info"))
+
+
+def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return quality.unmapped_codes(src["crm_cust_info"], src["crm_prd_info"], src["erp_cust_az12"], src["erp_loc_a101"])
+
+
+def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return quality.orphan_sales(s.sales, s.dim_products, s.dim_customers)
+
+
+def unmatched_category_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return quality.unmatched_category_ids(s.products, s.bronze("erp_px_cat_g1v2"))
+
+
+def unmatched_erp_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return quality.unmatched_erp_customers(s.customers, s.demographics, s.locations)
+
+
+def join_key_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return quality.join_key_fanout(s.sales, s.dim_products, s.dim_customers)
+
+
+def product_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.product_key_collisions(read_source(spark, source_dir, "crm_prd_info"))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return quality.quality_report(
+        _sources(spark, source_dir),
+        s.products,
+        s.sales,
+        s.demographics,
+        s.locations,
+        s.dim_products,
+        s.dim_customers,
+        s.fact_sales,
+        LOAD_TIME,
+    )
+
+
+def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.customer_identity_groups(read_source(spark, source_dir, "crm_cust_info"))

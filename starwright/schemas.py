@@ -6,25 +6,55 @@ columns by these schemas.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def ddl(text: str) -> StructType:
+    """A schema from ``"name type, name type, ..."`` (simple types only, all nullable)."""
+    fields = []
+    for part in text.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
 
 # Raw extracts as the bronze load stores them (source table names).
 BRONZE = {
-    "crm_cust_info": StructType.fromDDL(
+    "crm_cust_info": ddl(
         "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
         "cst_marital_status string, cst_gndr string, cst_create_date date"
     ),
-    "crm_prd_info": StructType.fromDDL(
+    "crm_prd_info": ddl(
         "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, "
         "prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz"
     ),
-    "crm_sales_details": StructType.fromDDL(
+    "crm_sales_details": ddl(
         "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, "
         "sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int"
     ),
-    "erp_loc_a101": StructType.fromDDL("cid string, cntry string"),
-    "erp_cust_az12": StructType.fromDDL("cid string, bdate date, gen string"),
-    "erp_px_cat_g1v2": StructType.fromDDL("id string, cat string, subcat string, maintenance string"),
+    "erp_loc_a101": ddl("cid string, cntry string"),
+    "erp_cust_az12": ddl("cid string, bdate date, gen string"),
+    "erp_px_cat_g1v2": ddl("id string, cat string, subcat string, maintenance string"),
 }
 
 # Load order of the six source tables, and the file each one is delivered in.
@@ -49,41 +79,41 @@ SOURCE_FILES = {
 MAX_TEXT_LENGTH = 50
 
 SILVER = {
-    "crm_cust_info": StructType.fromDDL(
+    "crm_cust_info": ddl(
         "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
         "cst_marital_status string, cst_gndr string, cst_create_date date, "
         "dwh_create_date timestamp_ntz"
     ),
-    "crm_prd_info": StructType.fromDDL(
+    "crm_prd_info": ddl(
         "prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost int, "
         "prd_line string, prd_start_dt date, prd_end_dt date, dwh_create_date timestamp_ntz"
     ),
-    "crm_sales_details": StructType.fromDDL(
+    "crm_sales_details": ddl(
         "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, "
         "sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int, "
         "dwh_create_date timestamp_ntz"
     ),
-    "erp_loc_a101": StructType.fromDDL("cid string, cntry string, dwh_create_date timestamp_ntz"),
-    "erp_cust_az12": StructType.fromDDL(
+    "erp_loc_a101": ddl("cid string, cntry string, dwh_create_date timestamp_ntz"),
+    "erp_cust_az12": ddl(
         "cid string, bdate date, gen string, dwh_create_date timestamp_ntz"
     ),
-    "erp_px_cat_g1v2": StructType.fromDDL(
+    "erp_px_cat_g1v2": ddl(
         "id string, cat string, subcat string, maintenance string, dwh_create_date timestamp_ntz"
     ),
 }
 
 GOLD = {
-    "dim_customers": StructType.fromDDL(
+    "dim_customers": ddl(
         "customer_key bigint, customer_id bigint, customer_number string, first_name string, "
         "last_name string, gender string, country string, marital_status string, "
         "birthdate date, create_date date"
     ),
-    "dim_products": StructType.fromDDL(
+    "dim_products": ddl(
         "product_key bigint, product_id bigint, product_number string, product_name string, "
         "category_id string, product_cost int, product_line string, category string, "
         "subcategory string, maintenance string, start_date date, end_date date"
     ),
-    "fact_sales": StructType.fromDDL(
+    "fact_sales": ddl(
         "product_key bigint, customer_key bigint, order_number string, order_date date, "
         "shipping_date date, due_date date, price int, sales_amount int, quantity int"
     ),

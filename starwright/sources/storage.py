@@ -18,9 +18,9 @@ from datetime import datetime
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from starwright.schemas import ddl
 
-AUDIT_SCHEMA = StructType.fromDDL(
+AUDIT_SCHEMA = ddl(
     "run_id string, layer string, table_name string, rows_written bigint, status string, "
     "error_class string, error_message string, started_at timestamp_ntz, duration_sec double, "
     "location string"
