@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.cleanse import enforce_text_width
 from starwright.plans import gold, silver
 from starwright.schemas import SOURCE_TABLES
 from starwright.sources.delimited import (
@@ -76,6 +77,23 @@ def load_bronze(warehouse: Warehouse, parsed: Callable[[str], DataFrame]) -> Dat
     )
 
 
+def load_bronze_files(warehouse: Warehouse, table: str, path: str | list[str]) -> DataFrame:
+    """Bulk-load comma-separated files (one header line each) into one bronze
+    table, quarantining malformed lines; returns the stored bronze table."""
+    parsed = read_delimited_files(warehouse.spark, path, table).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        warehouse.replace(BRONZE, table, well_formed(parsed, table))
+        warehouse.replace(
+            QUARANTINE,
+            table,
+            parsed.where(F.col("reason").isNotNull()).select("file_path", "line", "reason"),
+            audit=False,
+        )
+    finally:
+        parsed.unpersist()
+    return warehouse.table(BRONZE, table)
+
+
 def quarantine(warehouse: Warehouse) -> DataFrame:
     """All quarantined lines of the current load."""
     frames = [warehouse.table(QUARANTINE, t) for t in SOURCE_TABLES if warehouse.exists(QUARANTINE, t)]
@@ -90,12 +108,16 @@ def load_silver(
     as_of: datetime,
     *,
     strict_dates: bool = False,
+    strict_widths: set[str] | None = None,
     source: Callable[[str], DataFrame] | None = None,
 ) -> DataFrame:
     """Clean the six bronze tables into silver in order, stamping ``as_of``.
 
-    ``source`` overrides where bronze rows come from (the stored bronze
-    tables by default). Returns ``table_name, rows_read, rows_written``.
+    ``strict_dates`` makes an impossible sales date fail the load;
+    ``strict_widths`` names tables whose text must fit the 50-character
+    columns or fail the load. ``source`` overrides where bronze rows come
+    from (the stored bronze tables by default). Returns
+    ``table_name, rows_read, rows_written``.
     """
     warehouse.create_layer(SILVER)
     read = source or (lambda t: warehouse.table(BRONZE, t))
@@ -106,6 +128,8 @@ def load_silver(
             cleaned = silver.silver_sales(bronze, as_of, strict=strict_dates)
         else:
             cleaned = silver.SILVER_BUILDERS[table](bronze, as_of)
+        if strict_widths and table in strict_widths:
+            cleaned = enforce_text_width(cleaned)
         written = warehouse.replace(SILVER, table, cleaned)
         out.append((table, bronze.count(), written.rows_written))
     return warehouse.spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")

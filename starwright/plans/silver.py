@@ -77,13 +77,14 @@ def decode_customers(rows: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def silver_products(bronze: DataFrame, as_of: datetime) -> DataFrame:
+def silver_products(bronze: DataFrame, as_of: datetime, passthrough: list[str] | None = None) -> DataFrame:
     """Every product version with split keys, default cost, decoded line and a
     validity end rebuilt from the next version of the same full key.
 
     The rebuilt end is the next version's start day minus one, versions of a
     full raw key (compared ignoring case and trailing spaces) being ordered by
     raw start time then ``prd_id``. The source end date is discarded.
+    ``passthrough`` columns of the input are appended unchanged.
     """
     with_end = validity_end_date(
         bronze,
@@ -102,6 +103,7 @@ def silver_products(bronze: DataFrame, as_of: datetime) -> DataFrame:
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         F.col("__end").alias("prd_end_dt"),
         load_stamp(as_of).alias("dwh_create_date"),
+        *(passthrough or []),
     )
 
 
