@@ -54,29 +54,36 @@ def decode(c: str | Column, mapping: Mapping[str, str], default: str = NOT_AVAIL
     return expr.otherwise(F.lit(default))
 
 
+def _calendar_parts(v: Column) -> tuple[Column, Column, Column, Column]:
+    """(is a real day, year, month, day) of a positive 8-digit ``yyyyMMdd`` integer.
+
+    Plain integer arithmetic: no text formatting or pattern parsing per row.
+    """
+    y = F.floor(v / 10000).cast("int")
+    m = (F.floor(v / 100) % 100).cast("int")
+    d = (v % 100).cast("int")
+    shape = v.between(10_000_000, 99_999_999) & m.between(1, 12) & (d >= 1)
+    month_days = F.dayofmonth(F.last_day(F.when(shape, F.make_date(y, m, F.lit(1)))))
+    return shape & (d <= month_days), y, m, d
+
+
 def int_to_date(c: str | Column) -> Column:
     """``yyyyMMdd`` integer to a date.
 
     NULL when the value is NULL, 0, its decimal text is not 8 characters long,
-    or the text is not a real calendar day (e.g. 20230231).
+    or the text is not a real calendar day (e.g. 20230231). A negative value
+    of 8 characters (``-2020011``) is never a day.
     """
-    v = col_of(c)
-    text = v.cast("string")
-    return F.when(
-        (v != 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd")
-    )
+    real, y, m, d = _calendar_parts(col_of(c))
+    return F.when(real, F.make_date(y, m, d))
 
 
 def int_date_violation(c: str | Column) -> Column:
     """True when an integer date passes the 8-character guard but is no real day."""
     v = col_of(c)
-    text = v.cast("string")
-    return (
-        v.isNotNull()
-        & (v != 0)
-        & (F.length(text) == 8)
-        & F.try_to_date(text, "yyyyMMdd").isNull()
-    )
+    eight_chars = v.between(10_000_000, 99_999_999) | v.between(-9_999_999, -1_000_000)
+    real, _, _, _ = _calendar_parts(v)
+    return F.coalesce(eight_chars & ~real, F.lit(False))
 
 
 def strict_int_to_date(c: str | Column, name: str) -> Column:

@@ -1,16 +1,17 @@
 """Left lookup joins that stay balanced when the dimension is large or keys are hot.
 
-Strategy, decided per call:
+Strategy, decided per call; the large side is read once in every case:
 
-* NULL lookup keys never match, so those rows skip the join altogether (a
-  shuffle would otherwise send all of them to one task).
 * A dimension whose row count is checked to be at most ``max_broadcast_rows``
-  is broadcast: no shuffle of the large side at all.
-* Otherwise the most frequent lookup keys of the large side (at most
-  ``max_hot_keys``, each holding at least ``hot_key_rows`` rows) are split
-  off: their rows are joined against a broadcast of just the matching
-  dimension rows (size checked too), and every other row takes a normal
-  shuffle join, where adaptive execution may still split skewed partitions.
+  is broadcast: no shuffle of the large side at all, and NULL or hot lookup
+  keys cost nothing extra.
+* Otherwise both sides are shuffled on (key, salt). The most frequent lookup
+  keys of the large side (at most ``max_hot_keys``, each holding at least
+  ``hot_key_rows`` rows, found by a map-side-combined count of the key column)
+  and NULL keys get a random salt in ``0..salt_buckets-1``, spreading them over
+  that many tasks; the dimension rows of hot keys are replicated once per
+  salt value, all other rows use salt 0. Adaptive execution may still split
+  any partition that ends up skewed.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 1_000
 DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_SALT_BUCKETS = 64
 
 _LK = "__lookup_key"
 _RK = "__dim_key"
+_HOT = "__hot_key"
+_LSALT = "__lookup_salt"
+_RSALT = "__dim_salt"
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
@@ -33,6 +38,21 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
+def hot_keys(keys: DataFrame, key_col: str, max_hot_keys: int, hot_key_rows: int) -> DataFrame:
+    """The most frequent non-NULL values of ``key_col`` (at most ``max_hot_keys``,
+    each with at least ``hot_key_rows`` rows), checkpointed: a proven-small frame."""
+    return (
+        keys.where(F.col(key_col).isNotNull())
+        .groupBy(F.col(key_col).alias(_HOT))
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") >= hot_key_rows)
+        .orderBy(F.col("__rows").desc())
+        .limit(max_hot_keys)
+        .select(_HOT, F.lit(True).alias("__is_hot"))
+        .checkpoint(eager=True)
+    )
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
@@ -44,48 +64,43 @@ def lookup_join(
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` keeping every left row.
 
     ``right_columns`` picks the dimension columns to bring along (all when
     omitted); they must not clash with left column names. ``condition`` is an
     extra predicate of the join (for validity ranges), written with column
-    names of either side. Several matches multiply a row, no match leaves
-    NULLs.
+    names of either side. Several matches multiply a row, no match (and a
+    NULL key) leaves NULLs.
     """
     cols = list(right_columns) if right_columns is not None else list(right.columns)
+    out_cols = list(left.columns) + cols
     l = left.withColumn(_LK, left_key)
     r = right.select(right_key.alias(_RK), *cols).where(F.col(_RK).isNotNull())
-    out_cols = [c for c in left.columns] + cols
-
-    null_side = l.where(F.col(_LK).isNull()).select(
-        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in cols]
-    )
-    keyed = l.where(F.col(_LK).isNotNull())
-
-    def join(a: DataFrame, b: DataFrame) -> DataFrame:
-        on = a[_LK] == b[_RK]
-        if condition is not None:
-            on = on & condition
-        return a.join(b, on, "left").select(*out_cols)
+    on = l[_LK] == r[_RK]
+    if condition is not None:
+        on = on & condition
 
     if has_at_most(r, max_broadcast_rows):
-        matched = join(keyed, F.broadcast(r))
-    else:
-        hot = (
-            keyed.groupBy(_LK)
-            .agg(F.count(F.lit(1)).alias("__rows"))
-            .where(F.col("__rows") >= hot_key_rows)
-            .orderBy(F.col("__rows").desc())
-            .limit(max_hot_keys)
-            .select(F.col(_LK).alias("__hot"))
-            .checkpoint(eager=True)
-        )
-        hot_dim = r.join(F.broadcast(hot), r[_RK] == hot["__hot"], "left_semi")
-        if has_at_most(hot, 0) or not has_at_most(hot_dim, max_broadcast_rows):
-            matched = join(keyed, r)
-        else:
-            hot_rows = keyed.join(F.broadcast(hot), keyed[_LK] == hot["__hot"], "left_semi")
-            cold_rows = keyed.join(F.broadcast(hot), keyed[_LK] == hot["__hot"], "left_anti")
-            matched = join(hot_rows, F.broadcast(hot_dim)).unionByName(join(cold_rows, r))
-    return matched.unionByName(null_side)
+        return l.join(F.broadcast(r), on, "left").select(*out_cols)
+
+    hot = hot_keys(l.select(_LK), _LK, max_hot_keys, hot_key_rows)
+    tagged = l.join(F.broadcast(hot), l[_LK] == hot[_HOT], "left")
+    spread = F.col("__is_hot").isNotNull() | F.col(_LK).isNull()
+    salted = tagged.withColumn(
+        _LSALT, F.when(spread, F.floor(F.rand(17) * salt_buckets)).otherwise(F.lit(0)).cast("int")
+    ).drop(_HOT, "__is_hot")
+    dim = r.join(F.broadcast(hot), r[_RK] == hot[_HOT], "left")
+    dim = dim.withColumn(
+        _RSALT,
+        F.explode(
+            F.when(F.col("__is_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
+                F.array(F.lit(0))
+            )
+        ),
+    ).drop(_HOT, "__is_hot")
+    on = (salted[_LK] == dim[_RK]) & (salted[_LSALT] == dim[_RSALT])
+    if condition is not None:
+        on = on & condition
+    return salted.join(dim, on, "left").select(*out_cols)

@@ -1,4 +1,4 @@
--- Data lines of the cust_info.csv files split, typed and judged.
+-- Data lines of the cust_info.csv files split, typed and checked.
 SELECT line_id, file_path, line_no, line,
     CASE WHEN fields[1] <> '' THEN CASE WHEN regexp_full_match(fields[1], '-?[0-9]+') THEN TRY_CAST(fields[1] AS BIGINT) END END AS cst_id,
         CASE WHEN fields[2] <> '' THEN fields[2] END AS cst_key,

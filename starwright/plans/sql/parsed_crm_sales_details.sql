@@ -1,4 +1,4 @@
--- Data lines of the sales_details.csv files split, typed and judged.
+-- Data lines of the sales_details.csv files split, typed and checked.
 SELECT line_id, file_path, line_no, line,
     CASE WHEN fields[1] <> '' THEN fields[1] END AS sls_ord_num,
         CASE WHEN fields[2] <> '' THEN fields[2] END AS sls_prd_key,

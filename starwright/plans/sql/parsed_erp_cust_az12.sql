@@ -1,4 +1,4 @@
--- Data lines of the CUST_AZ12.csv files split, typed and judged.
+-- Data lines of the CUST_AZ12.csv files split, typed and checked.
 SELECT line_id, file_path, line_no, line,
     CASE WHEN fields[1] <> '' THEN fields[1] END AS cid,
         CASE WHEN fields[2] <> '' THEN CASE WHEN regexp_full_match(fields[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(fields[2], '%Y-%m-%d') AS DATE) END END AS bdate,
