@@ -106,7 +106,8 @@ def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- loads ----------------------------------------------------------------
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loads.load_bronze(warehouse(spark, "bronze"), loads.lines_parser(extract_lines(spark, source_dir)))
+    wh = warehouse(spark, "bronze")
+    return loads.load_bronze(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)))
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,12 +124,12 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "refresh")
-    return loads.refresh(wh, loads.lines_parser(extract_lines(spark, source_dir)), LOAD_TIME)
+    return loads.refresh(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)), LOAD_TIME)
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "audit")
-    loads.load_bronze(wh, loads.lines_parser(extract_lines(spark, source_dir)))
+    loads.load_bronze(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)))
     loads.load_silver(wh, LOAD_TIME)
     return loads.run_audit(wh)
 
@@ -171,7 +172,7 @@ def bronze_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every malformed data line of the delivery, written to the quarantine tables and read back."""
     wh = warehouse(spark, "quarantine")
-    loads.load_bronze(wh, loads.lines_parser(extract_lines(spark, source_dir)))
+    loads.load_bronze(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)))
     return loads.quarantine(wh)
 
 

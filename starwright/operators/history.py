@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.keys import number_rows
+
 
 def latest_per_key(
     df: DataFrame,
@@ -58,6 +60,38 @@ def winner_struct(df: DataFrame, order_col: str, ties: Sequence[str]) -> Column:
     )
 
 
+def next_in_order(
+    df: DataFrame,
+    partition_key: Column,
+    order: Sequence[str],
+    value_col: str,
+    out_col: str,
+) -> DataFrame:
+    """Add ``out_col`` = ``value_col`` of the next row with the same
+    ``partition_key`` in ``order`` (NULL for the last row of a key).
+
+    The same result as ``lead`` over a window partitioned by the key, without
+    putting a key's rows into one task: all rows are numbered 1..N by (key,
+    order, remaining columns) with a range sort, and each row meets its
+    successor through an equi-join on the unique row number, which spreads
+    evenly however many rows one key has. Rows equal in every column are
+    interchangeable, so the arbitrary order among them changes nothing.
+    """
+    keyed = df.withColumn("__key", partition_key)
+    rest = [c for c in df.columns if c not in order]
+    numbered = number_rows(
+        keyed,
+        [F.col("__key").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in [*order, *rest]],
+        "__rn",
+    )
+    successor = numbered.select(
+        (F.col("__rn") - 1).alias("__prev_rn"), F.col("__key").alias("__next_key"), F.col(value_col).alias("__next")
+    )
+    joined = numbered.join(successor, numbered["__rn"] == successor["__prev_rn"], "left")
+    value = F.when(F.col("__next_key").eqNullSafe(F.col("__key")), F.col("__next"))
+    return joined.select(*df.columns, value.alias(out_col))
+
+
 def validity_end_date(
     df: DataFrame,
     partition_key: Column,
@@ -68,9 +102,8 @@ def validity_end_date(
     """End each version one day before the next version of the same key starts.
 
     Versions are ordered by ``start_col`` then ``tie_break``; the last one gets
-    NULL. Versions per key are few (a product changes a handful of times), so
-    the window's per-key buffers stay small.
+    NULL. Computed with :func:`next_in_order`, so a key with a very large
+    number of versions does not end up in a single task.
     """
-    w = Window.partitionBy(partition_key).orderBy(F.col(start_col), *[F.col(c) for c in tie_break])
-    next_start = F.lead(F.col(start_col)).over(w)
-    return df.withColumn(out_col, F.date_sub(next_start.cast("date"), 1))
+    with_next = next_in_order(df, partition_key, [start_col, *tie_break], start_col, "__next_start")
+    return with_next.withColumn(out_col, F.date_sub(F.col("__next_start").cast("date"), 1)).drop("__next_start")

@@ -40,6 +40,29 @@ def lines_parser(lines: DataFrame) -> Callable[[str], DataFrame]:
     return lambda table: parse_extract_lines(lines, table)
 
 
+def staged_lines_parser(warehouse: Warehouse, lines: DataFrame) -> Callable[[str], DataFrame]:
+    """Route every extract line to its table in one scan of the delivery, store
+    the routed lines partitioned by table under the storage root, and parse each
+    table from its own partition (partition pruning), instead of scanning the
+    whole delivery once per table."""
+    from starwright.schemas import SOURCE_FILES
+
+    route = None
+    for table, suffix in SOURCE_FILES.items():
+        cond = F.col("file_path").endswith(F.lit(suffix))
+        route = F.when(cond, F.lit(table)) if route is None else route.when(cond, F.lit(table))
+    path = f"{warehouse.root}/_staging/lines-{warehouse.run_id}"
+    lines.withColumn("source_table", route).where(F.col("source_table").isNotNull()).write.partitionBy(
+        "source_table"
+    ).parquet(path)
+    staged = warehouse.spark.read.parquet(path)
+
+    def parse(table: str) -> DataFrame:
+        return parse_extract_lines(staged.where(F.col("source_table") == table).drop("source_table"), table)
+
+    return parse
+
+
 def files_parser(spark: SparkSession, source_dir: str) -> Callable[[str], DataFrame]:
     """Parsed rows of each table from a delivery folder of CSV files."""
     from starwright.schemas import SOURCE_FILES
