@@ -67,7 +67,8 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- gold -----------------------------------------------------------------
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star(spark, source_dir).dim_customers
+    """The customer dimension, published as ``gold.dim_customers``."""
+    return warehouse(spark, "dim-customers").publish("gold", "dim_customers", star(spark, source_dir).dim_customers)
 
 
 def dim_customers_prefer_crm(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def dim_customers_prefer_crm(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star(spark, source_dir).dim_products
+    """The current-product dimension, published as ``gold.dim_products``."""
+    return warehouse(spark, "dim-products").publish("gold", "dim_products", star(spark, source_dir).dim_products)
 
 
 def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,7 +86,8 @@ def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star(spark, source_dir).fact_sales
+    """The sales fact, published as ``gold.fact_sales`` (orphan lines kept with NULL keys)."""
+    return warehouse(spark, "fact-sales").publish("gold", "fact_sales", star(spark, source_dir).fact_sales)
 
 
 def fact_sales_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,6 +180,10 @@ def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- reports --------------------------------------------------------------
+def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_cost_changes(read_source(spark, source_dir, "crm_prd_info"))
+
+
 def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_trends(star(spark, source_dir).fact_sales)
 

@@ -66,9 +66,11 @@ def next_in_order(
     order: Sequence[str],
     value_col: str,
     out_col: str,
+    step: int = 1,
 ) -> DataFrame:
-    """Add ``out_col`` = ``value_col`` of the next row with the same
-    ``partition_key`` in ``order`` (NULL for the last row of a key).
+    """Add ``out_col`` = ``value_col`` of the row ``step`` places later (or, for
+    a negative ``step``, earlier) with the same ``partition_key`` in ``order``;
+    NULL where there is none. ``step=1`` is ``lead``, ``step=-1`` is ``lag``.
 
     The same result as ``lead`` over a window partitioned by the key, without
     putting a key's rows into one task: all rows are numbered 1..N by (key,
@@ -85,7 +87,7 @@ def next_in_order(
         "__rn",
     )
     successor = numbered.select(
-        (F.col("__rn") - 1).alias("__prev_rn"), F.col("__key").alias("__next_key"), F.col(value_col).alias("__next")
+        (F.col("__rn") - step).alias("__prev_rn"), F.col("__key").alias("__next_key"), F.col(value_col).alias("__next")
     )
     joined = numbered.join(successor, numbered["__rn"] == successor["__prev_rn"], "left")
     value = F.when(F.col("__next_key").eqNullSafe(F.col("__key")), F.col("__next"))

@@ -7,7 +7,8 @@ the tie-breaking columns differ), each row records its partition and position
 via ``monotonically_increasing_id``, and the frame is checkpointed to the
 shared folder so that counting and numbering read the very same partitions.
 Per-partition counts (one row per partition, a proven small size) become
-offsets by a window over that tiny frame and are broadcast back.
+offsets by a window over that tiny frame, are materialised once and are
+broadcast back to every reader of the numbered frame.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def number_rows(
             ),
             F.lit(0),
         ).alias(_OFFSET),
-    )
+    ).checkpoint(eager=True)
     numbered = frozen.join(F.broadcast(offsets), part == F.col(_PART)).withColumn(
         name,
         (F.col(_OFFSET) + F.col(_POS).bitwiseAND(F.lit(_LOW_BITS)) + 1).cast(cast),

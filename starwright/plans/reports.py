@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import match_key, month_start
+from starwright.operators.history import next_in_order
 from starwright.operators.joins import lookup_join
 from starwright.operators.keys import ntile_from_rank, number_rows
 from starwright.operators.ranking import rank_within
@@ -389,3 +390,29 @@ def monthly_sales_forecast(wide: DataFrame, horizon: int = 3) -> DataFrame:
         "history_months",
         F.when(F.col("slope").isNull(), F.lit("mean")).otherwise(F.lit("linear_trend")).alias("method"),
     )
+
+
+def product_cost_changes(raw_products: DataFrame) -> DataFrame:
+    """Cost change between consecutive versions of each full raw product key.
+
+    Versions are ordered as the validity rule orders them (raw start time,
+    then ``prd_id``); costs are the cleaned ones (missing cost is 0). The
+    first version of a key has no previous cost; repeated rows follow each
+    other, so a repeat shows a change of 0.
+    """
+    versions = raw_products.select(
+        "prd_id",
+        F.col("prd_key").alias("__raw_key"),
+        F.col("prd_key").substr(F.lit(7), F.lit(2**31 - 1)).alias("prd_key"),
+        F.col("prd_start_dt").alias("__start"),
+        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+    )
+    with_prev = next_in_order(versions, match_key("__raw_key"), ["__start", "prd_id"], "prd_cost", "prev_cost", step=-1)
+    return with_prev.select(
+        "prd_id",
+        "prd_key",
+        F.col("__start").cast("date").alias("prd_start_dt"),
+        "prd_cost",
+        F.col("prev_cost").cast("int").alias("prev_cost"),
+        (F.col("prd_cost") - F.col("prev_cost")).cast("int").alias("cost_change"),
+    )

@@ -140,6 +140,17 @@ class Warehouse:
             self.audit_path
         )
 
+    def create_tables(self, layer: str, schemas: dict) -> None:
+        """Create a layer and empty typed tables, replacing existing ones."""
+        self.create_layer(layer)
+        for table, schema in schemas.items():
+            self.replace(layer, table, self.spark.createDataFrame([], schema), audit=False)
+
+    def publish(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Replace a table and return it as readers see it by name."""
+        self.replace(layer, table, df)
+        return self.table(layer, table)
+
     # -- audit and recovery ----------------------------------------------
     def audit(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
@@ -155,3 +166,9 @@ class Warehouse:
         )
         for row in latest:
             self._point(row["layer"], row["table_name"], row["location"], None)
+
+
+def publish_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace a named view over ``df``; it is evaluated again on every read."""
+    df.createOrReplaceTempView(name)
+    return spark.table(name)

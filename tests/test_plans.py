@@ -27,7 +27,7 @@ def test_reports_prune_columns_and_push_filters(spark, data_root):
 
 
 def test_fact_broadcasts_checked_small_dimensions(spark, data_root):
-    plan = plan_of(jobs.fact_sales(spark, str(data_root / "sf0.001")))
+    plan = plan_of(jobs.star(spark, str(data_root / "sf0.001")).fact_sales)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert "Python" not in plan
