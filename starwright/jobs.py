@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans import gold, identity, loads, quality, reports, silver
-from starwright.plans.star import Star, read_source
+from starwright.plans.star import Star, read_source, shared_star
 from starwright.session import configure, scratch_path
 from starwright.sources.storage import Warehouse
 
@@ -24,7 +24,7 @@ LOAD_TIME = datetime(2025, 1, 1)
 
 def star(spark: SparkSession, source_dir: str) -> Star:
     configure(spark)
-    return Star(spark, source_dir, LOAD_TIME)
+    return shared_star(spark, source_dir, LOAD_TIME)
 
 
 def warehouse(spark: SparkSession, label: str) -> Warehouse:

@@ -3,18 +3,23 @@
 :class:`Star` reads the six bronze tables from a folder of Parquet files,
 derives the silver frames (plain projections, fused into later plans) and
 numbers the dimensions once (checkpointed), so every report over the same
-sources shares one build.
+sources shares one build. :func:`shared_star` keeps one build per Spark
+application, folder, load time and snapshot of the source files, so the jobs
+of one session number the dimensions once per load, as a published gold layer
+would.
 """
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from functools import cached_property
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans import gold, silver
-from starwright.schemas import BRONZE, conform
+from starwright.schemas import BRONZE, SOURCE_TABLES, conform
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -76,3 +81,38 @@ class Star:
     @property
     def sales_wide(self) -> DataFrame:
         return gold.sales_wide(self.fact_sales, self.dim_customers, self.dim_products)
+
+
+_BUILDS: dict[tuple, Star] = {}
+
+
+def _snapshot(source_dir: str) -> tuple | None:
+    """Sizes and modification times of the source files in a local folder;
+    None for other file systems (no sharing there)."""
+    parsed = urlparse(source_dir)
+    if parsed.scheme not in ("", "file"):
+        return None
+    root = parsed.path if parsed.scheme else source_dir
+    entries = []
+    for table in SOURCE_TABLES:
+        path = os.path.join(root, f"{table}.parquet")
+        if not os.path.exists(path):
+            entries.append((table, None))
+            continue
+        walk = [(path, os.stat(path))] if os.path.isfile(path) else [
+            (os.path.join(d, f), os.stat(os.path.join(d, f))) for d, _, files in os.walk(path) for f in files
+        ]
+        entries.append((table, tuple(sorted((p, st.st_size, st.st_mtime_ns) for p, st in walk))))
+    return tuple(entries)
+
+
+def shared_star(spark: SparkSession, source_dir: str, as_of: datetime) -> Star:
+    """The star build of these sources, shared by the jobs of one application
+    while the source files stay unchanged."""
+    snapshot = _snapshot(source_dir)
+    if snapshot is None:
+        return Star(spark, source_dir, as_of)
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of, snapshot)
+    if key not in _BUILDS:
+        _BUILDS[key] = Star(spark, source_dir, as_of)
+    return _BUILDS[key]

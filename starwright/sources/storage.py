@@ -77,10 +77,19 @@ class Warehouse:
 
     # -- reading ---------------------------------------------------------
     def table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+        """The current version of one of this warehouse's tables.
+
+        Read from the version this warehouse wrote or attached, so two
+        warehouses in one session never see each other's tables even though
+        both publish under the same catalog names.
+        """
+        location = self.locations.get((layer, table))
+        if location is None:
+            raise KeyError(f"{layer}.{table} has not been written to or attached from {self.root}")
+        return self.spark.read.parquet(location)
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(layer, table))
+        return (layer, table) in self.locations
 
     # -- writing ---------------------------------------------------------
     def _point(self, layer: str, table: str, location: str, partition_by: list[str] | None) -> None:

@@ -157,3 +157,14 @@ def test_sales_batch_reload(spark, scratch):
         merges.load_sales_batch(wh, df.where(F.col("b") == batch).drop("b"), batch, AS_OF)
     assert sorted(r.sls_ord_num for r in merges.loaded_sales(wh).collect()) == ["SO1", "SO2", "SO3"]
     assert merges.batch_log(wh).count() == 4
+
+
+def test_warehouses_in_one_session_stay_apart(spark, scratch):
+    rows = [(1, "K1", "a", "x", "S", "F", date(2020, 1, 1)), (2, "K2", "b", "x", "M", "M", date(2020, 1, 1))]
+    df = spark.createDataFrame(rows, BRONZE["crm_cust_info"])
+    first = Warehouse(spark, f"{scratch}/one")
+    merges.merge_customers(first, df, AS_OF)
+    second = Warehouse(spark, f"{scratch}/two")
+    assert not second.exists("silver", merges.CUSTOMER_RECORDS)
+    merged = merges.merge_customers(second, df.where(F.col("cst_id") == 2), AS_OF)
+    assert [r.cst_id for r in merged.collect()] == [2]
