@@ -1,13 +1,15 @@
 """Left lookup joins that stay balanced when the dimension is large or keys are hot.
 
-Strategy, decided per call; the large side is read once in every case:
+Strategy, decided per call; the large side goes through a single join in
+every case (no union of separately joined branches):
 
 * A dimension whose row count is checked to be at most ``max_broadcast_rows``
   is broadcast: no shuffle of the large side at all, and NULL or hot lookup
   keys cost nothing extra.
 * Otherwise both sides are shuffled on (key, salt). The most frequent lookup
   keys of the large side (at most ``max_hot_keys``, each holding at least
-  ``hot_key_rows`` rows, found by a map-side-combined count of the key column)
+  ``hot_key_rows`` rows, found by one extra, map-side-combined count over the
+  key column alone)
   and NULL keys get a random salt in ``0..salt_buckets-1``, spreading them over
   that many tasks; the dimension rows of hot keys are replicated once per
   salt value, all other rows use salt 0. Adaptive execution may still split
@@ -61,6 +63,7 @@ def lookup_join(
     *,
     right_columns: Sequence[str] | None = None,
     condition: Column | None = None,
+    size_bound: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
@@ -71,8 +74,11 @@ def lookup_join(
     ``right_columns`` picks the dimension columns to bring along (all when
     omitted); they must not clash with left column names. ``condition`` is an
     extra predicate of the join (for validity ranges), written with column
-    names of either side. Several matches multiply a row, no match (and a
-    NULL key) leaves NULLs.
+    names of either side. ``size_bound`` is a frame known to have at least as
+    many rows as ``right`` (say, the dimension an aggregate of ``right`` is
+    keyed by); its cheap count then decides the broadcast, so an expensive
+    ``right`` is not computed once just to be counted. Several matches
+    multiply a row, no match (and a NULL key) leaves NULLs.
     """
     cols = list(right_columns) if right_columns is not None else list(right.columns)
     out_cols = list(left.columns) + cols
@@ -82,7 +88,7 @@ def lookup_join(
     if condition is not None:
         on = on & condition
 
-    if has_at_most(r, max_broadcast_rows):
+    if has_at_most(size_bound if size_bound is not None else r, max_broadcast_rows):
         return l.join(F.broadcast(r), on, "left").select(*out_cols)
 
     hot = hot_keys(l.select(_LK), _LK, max_hot_keys, hot_key_rows)

@@ -185,10 +185,12 @@ def duplicate_customer_records(raw_customers: DataFrame) -> DataFrame:
     """Customer ids delivered in several records: counts, date range and whether
     distinct records tie on the newest date."""
     cols = raw_customers.columns
+    # Distinct records with their multiplicity, read twice below: materialised once.
     distinct = (
         raw_customers.where(F.col("cst_id").isNotNull())
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("__n"))
+        .checkpoint(eager=True)
     )
     per_id = distinct.groupBy(F.col("cst_id").alias("__id")).agg(
         F.sum("__n").cast("bigint").alias("record_count"),
@@ -312,13 +314,23 @@ def join_key_fanout(sales: DataFrame, products: DataFrame, customers: DataFrame)
             .agg(F.count(F.lit(1)).alias("matches"))
             .where(F.col("lookup_key").isNotNull() & (F.col("matches") > 1))
         )
+        multi = multi.checkpoint(eager=True)
+        # Only lines whose key fans out are counted: at most one row per such key.
         lines = (
-            sales.select(sales_key.alias("__key"))
-            .where(F.col("__key").isNotNull())
+            lookup_join(
+                sales.select(sales_key.alias("__key")),
+                multi.select(F.col("lookup_key").alias("__multi"), F.lit(True).alias("__fans_out")),
+                F.col("__key"),
+                F.col("__multi"),
+                right_columns=["__fans_out"],
+            )
+            .where(F.col("__fans_out"))
             .groupBy("__key")
             .agg(F.count(F.lit(1)).alias("__lines"))
         )
-        joined = lookup_join(multi, lines, F.col("lookup_key"), F.col("__key"), right_columns=["__lines"])
+        joined = lookup_join(
+            multi, lines, F.col("lookup_key"), F.col("__key"), right_columns=["__lines"], size_bound=multi
+        )
         frames.append(
             joined.select(
                 F.lit(dim_name).alias("dimension"),

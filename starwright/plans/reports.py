@@ -66,12 +66,14 @@ def customer_behavior(customers: DataFrame, fact: DataFrame) -> DataFrame:
             F.max("order_date").alias("last_order_date"),
         )
     )
+    # One aggregate row per customer key, and the keys come from the dimension.
     joined = lookup_join(
         customers.select("customer_key", "customer_id"),
         per_customer,
         F.col("customer_key"),
         F.col("__ck"),
         right_columns=[c for c in per_customer.columns if c != "__ck"],
+        size_bound=customers,
     )
     zero = F.lit(0).cast("bigint")
     return joined.select(
@@ -104,6 +106,7 @@ def product_performance(products: DataFrame, fact: DataFrame) -> DataFrame:
         F.col("product_key"),
         F.col("__pk"),
         right_columns=["total_sales", "total_quantity", "buyer_count"],
+        size_bound=products,
     )
     zero = F.lit(0).cast("bigint")
     rows = joined.select(
@@ -279,7 +282,10 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     """Retention: customers grouped by first order month, active per later month."""
     dated = fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
     # Distinct (customer, month) activity: at most one row per customer and month.
-    activity = dated.select("customer_key", month_start("order_date").alias("activity_month")).distinct()
+    # Distinct (customer, month) pairs, read three times below: materialised once.
+    activity = (
+        dated.select("customer_key", month_start("order_date").alias("activity_month")).distinct().checkpoint(eager=True)
+    )
     cohort = activity.groupBy(F.col("customer_key").alias("__ck")).agg(
         F.min("activity_month").alias("cohort_month")
     )
