@@ -9,11 +9,12 @@ A run stops at the first failing table and raises.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.cleanse import enforce_text_width
@@ -87,14 +88,15 @@ def load_bronze(warehouse: Warehouse, parsed: Callable[[str], DataFrame]) -> Dat
     warehouse.create_layer(BRONZE)
     warehouse.create_layer(QUARANTINE)
     out = []
-    for table in SOURCE_TABLES:
-        rows = parsed(table).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            loaded = warehouse.replace(BRONZE, table, well_formed(rows, table))
-            rejected = warehouse.replace(QUARANTINE, table, malformed(rows), audit=False)
-        finally:
-            rows.unpersist()
-        out.append((table, loaded.rows_written, rejected.rows_written))
+    with warehouse.audit_batch():
+        for table in SOURCE_TABLES:
+            rows = parsed(table).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                loaded = warehouse.replace(BRONZE, table, well_formed(rows, table))
+                rejected = warehouse.replace(QUARANTINE, table, malformed(rows), audit=False)
+            finally:
+                rows.unpersist()
+            out.append((table, loaded.rows_written, rejected.rows_written))
     return warehouse.spark.createDataFrame(
         out, "table_name string, rows_loaded bigint, rows_rejected bigint"
     )
@@ -145,16 +147,19 @@ def load_silver(
     warehouse.create_layer(SILVER)
     read = source or (lambda t: warehouse.table(BRONZE, t))
     out = []
-    for table in SOURCE_TABLES:
-        bronze = read(table)
-        if table == "crm_sales_details":
-            cleaned = silver.silver_sales(bronze, as_of, strict=strict_dates)
-        else:
-            cleaned = silver.SILVER_BUILDERS[table](bronze, as_of)
-        if strict_widths and table in strict_widths:
-            cleaned = enforce_text_width(cleaned)
-        written = warehouse.replace(SILVER, table, cleaned)
-        out.append((table, bronze.count(), written.rows_written))
+    with warehouse.audit_batch():
+        for table in SOURCE_TABLES:
+            # Rows read are counted inside the same job that writes the silver table.
+            read_rows = Observation(f"read-{table}-{uuid.uuid4().hex[:8]}")
+            bronze = read(table).observe(read_rows, F.count(F.lit(1)).alias("rows"))
+            if table == "crm_sales_details":
+                cleaned = silver.silver_sales(bronze, as_of, strict=strict_dates)
+            else:
+                cleaned = silver.SILVER_BUILDERS[table](bronze, as_of)
+            if strict_widths and table in strict_widths:
+                cleaned = enforce_text_width(cleaned)
+            written = warehouse.replace(SILVER, table, cleaned)
+            out.append((table, int(read_rows.get["rows"]), written.rows_written))
     return warehouse.spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
 
 
@@ -169,16 +174,17 @@ def publish_gold(warehouse: Warehouse, *, prefer_crm: bool = False) -> DataFrame
     def s(table: str) -> DataFrame:
         return warehouse.table(SILVER, table)
 
-    customers = gold.dim_customers(
-        s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"), prefer_crm=prefer_crm
-    )
-    c = warehouse.replace(GOLD, "dim_customers", customers)
-    products = gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2"))
-    p = warehouse.replace(GOLD, "dim_products", products)
-    fact = gold.fact_sales(
-        s("crm_sales_details"), warehouse.table(GOLD, "dim_products"), warehouse.table(GOLD, "dim_customers")
-    )
-    f = warehouse.replace(GOLD, "fact_sales", fact)
+    with warehouse.audit_batch():
+        customers = gold.dim_customers(
+            s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"), prefer_crm=prefer_crm
+        )
+        c = warehouse.replace(GOLD, "dim_customers", customers)
+        products = gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2"))
+        p = warehouse.replace(GOLD, "dim_products", products)
+        fact = gold.fact_sales(
+            s("crm_sales_details"), warehouse.table(GOLD, "dim_products"), warehouse.table(GOLD, "dim_customers")
+        )
+        f = warehouse.replace(GOLD, "fact_sales", fact)
     return warehouse.spark.createDataFrame(
         [(r.table_name, r.rows_written) for r in (c, p, f)], "table_name string, row_count bigint"
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -64,6 +65,7 @@ class Warehouse:
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.audit_path = f"{self.root}/_audit"
         self.locations: dict[tuple[str, str], str] = {}
+        self._pending: list[tuple] | None = None
 
     # -- names -----------------------------------------------------------
     def namespace(self, layer: str) -> str:
@@ -132,6 +134,26 @@ class Warehouse:
             self._audit(result, None, started, time.monotonic() - clock)
         return result
 
+    @contextmanager
+    def audit_batch(self):
+        """Collect the audit rows of several loads and append them in one write
+        when the block ends, whether it ends normally or by an error."""
+        outer = self._pending is not None
+        if not outer:
+            self._pending = []
+        try:
+            yield self
+        finally:
+            if not outer:
+                rows, self._pending = self._pending, None
+                self._append_audit(rows)
+
+    def _append_audit(self, rows: list[tuple]) -> None:
+        if rows:
+            self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self.audit_path
+            )
+
     def _audit(self, result: LoadResult, message: str | None, started: datetime, seconds: float) -> None:
         row = (
             self.run_id,
@@ -145,9 +167,10 @@ class Warehouse:
             float(seconds),
             result.location,
         )
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.audit_path
-        )
+        if self._pending is not None:
+            self._pending.append(row)
+        else:
+            self._append_audit([row])
 
     def create_tables(self, layer: str, schemas: dict) -> None:
         """Create a layer and empty typed tables, replacing existing ones."""
