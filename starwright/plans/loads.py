@@ -9,12 +9,11 @@ A run stops at the first failing table and raises.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.cleanse import enforce_text_width
@@ -149,9 +148,7 @@ def load_silver(
     out = []
     with warehouse.audit_batch():
         for table in SOURCE_TABLES:
-            # Rows read are counted inside the same job that writes the silver table.
-            read_rows = Observation(f"read-{table}-{uuid.uuid4().hex[:8]}")
-            bronze = read(table).observe(read_rows, F.count(F.lit(1)).alias("rows"))
+            bronze = read(table)
             if table == "crm_sales_details":
                 cleaned = silver.silver_sales(bronze, as_of, strict=strict_dates)
             else:
@@ -159,7 +156,9 @@ def load_silver(
             if strict_widths and table in strict_widths:
                 cleaned = enforce_text_width(cleaned)
             written = warehouse.replace(SILVER, table, cleaned)
-            out.append((table, int(read_rows.get["rows"]), written.rows_written))
+            # A plain count: an observation on the input would also see the
+            # sampling pass of the range sorts some cleanings run.
+            out.append((table, bronze.count(), written.rows_written))
     return warehouse.spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
 
 
