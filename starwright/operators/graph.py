@@ -50,7 +50,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     current = _canonical(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()), src, dst).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() > 0 or current.exceptAll(nxt).limit(1).count() > 0
+        # Both are sets of distinct edges: equal sizes and no new edge mean equal sets.
+        changed = nxt.count() != current.count() or nxt.join(current, ["a", "b"], "left_anti").limit(1).count() > 0
         current = nxt
         if not changed:
             break

@@ -121,3 +121,11 @@ def test_identity_groups_brute_force(spark):
     df = spark.createDataFrame(full, BRONZE["crm_cust_info"])
     got = {r.cst_id: (r.group_id, r.group_size, r.key_count) for r in customer_identity_groups(df).collect()}
     assert got == {1: (1, 3, 2), 2: (1, 3, 2), 3: (1, 3, 2), 4: (4, 1, 1), 5: (5, 1, 0)}
+
+
+def test_command_line_lists_every_job():
+    from starwright.__main__ import available_jobs
+
+    names = available_jobs()
+    assert "fact_sales" in names and "warehouse_refresh" in names
+    assert "star" not in names and "extract_lines" not in names
