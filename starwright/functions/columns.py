@@ -7,7 +7,7 @@ JVM.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -162,12 +162,3 @@ def load_stamp(as_of: datetime) -> Column:
 
 def month_start(c: str | Column) -> Column:
     return F.trunc(col_of(c), "month")
-
-
-def text_length(c: str | Column) -> Column:
-    """Length in Unicode code points, spaces included."""
-    return F.char_length(col_of(c))
-
-
-def null_safe_struct(cols: Iterable[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])

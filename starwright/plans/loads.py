@@ -68,7 +68,7 @@ def files_parser(spark: SparkSession, source_dir: str) -> Callable[[str], DataFr
     from starwright.schemas import SOURCE_FILES
 
     def parse(table: str) -> DataFrame:
-        parsed = read_delimited_files(spark, f"{source_dir.rstrip('/')}/**/*{SOURCE_FILES[table]}", table)
+        parsed = read_delimited_files(spark, source_dir, table, file_glob=f"*{SOURCE_FILES[table]}")
         return parsed.select(
             F.lit(None).cast("bigint").alias("line_id"),
             "file_path",

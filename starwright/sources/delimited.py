@@ -28,8 +28,6 @@ _INTEGER = r"^-?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
-LINE_COLUMNS = ["line_id", "file_path", "line_no", "line"]
-
 
 def _convert(raw: Column, dtype) -> tuple[Column, Column]:
     """(typed value, is_bad) of one non-NULL raw field."""
@@ -133,16 +131,24 @@ def quarantine_from_lines(lines: DataFrame, tables: list[str] | None = None) ->
 _WHOLE_LINE_SEPARATOR = "\u0001\u0002\u0003"
 
 
-def read_delimited_files(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+def read_delimited_files(
+    spark: SparkSession, path: str | list[str], table: str, file_glob: str | None = None
+) -> DataFrame:
     """Parse comma-separated files of ``table`` (one header line each).
 
+    With ``file_glob`` the folder ``path`` is searched recursively for file
+    names matching it (for a delivery folder holding every table's files).
+
     Spark's file reader drops the header of every file and splits lines at any
     line break; the fields are then split and typed exactly as for extract
     lines. Returns ``file_path``, ``line``, the typed columns and ``reason``;
     line numbers are not known for files.
     """
+    reader = spark.read
+    if file_glob:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob)
     raw = (
-        spark.read.schema("line string")
+        reader.schema("line string")
         .options(
             header=True,
             sep=_WHOLE_LINE_SEPARATOR,
