@@ -68,7 +68,7 @@ def test_dataframe_rules(spark):
     assert cleanse.current_rows(df.withColumn("end", F.lit(None).cast("date")), "end").count() == 2
 
 
-def test_conform_insert_checks_widths(spark):
+def test_conform_insert_enforces_widths(spark):
     good = spark.createDataFrame([("x" * 50, "y")], "a string, b string")
     bound = cleanse.conform_insert(good, BRONZE["erp_loc_a101"], limit=50)
     assert bound.columns == ["cid", "cntry"] and bound.count() == 1
@@ -77,7 +77,7 @@ def test_conform_insert_checks_widths(spark):
         cleanse.conform_insert(wide, BRONZE["erp_loc_a101"], limit=50).collect()
 
 
-def test_strict_checks(spark):
+def test_strict_load_guards(spark):
     sales = spark.createDataFrame([("SO1", "P", 1, 20200231, 0, 0, 1, 1, 1)], BRONZE["crm_sales_details"])
     with pytest.raises(ValueError):
         quality.assert_real_dates(sales)
