@@ -23,45 +23,55 @@ LOAD_TIME = datetime(2025, 1, 1)
 
 
 def star(spark: SparkSession, source_dir: str) -> Star:
+    """The shared star-schema build of the source tables in ``source_dir``."""
     configure(spark)
     return shared_star(spark, source_dir, LOAD_TIME)
 
 
 def warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A fresh warehouse under the session's shared checkpoint folder."""
     configure(spark)
     return Warehouse(spark, scratch_path(spark, f"warehouse-{label}"))
 
 
 def extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivery's raw CSV lines (``line_id, file_path, line_no, line``)."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/extract_lines.parquet")
 
 
 # -- silver ---------------------------------------------------------------
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One cleaned row per CRM customer id: newest record, trimmed names, decoded codes."""
     return star(spark, source_dir).customers
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product version with split keys, default cost, decoded line and rebuilt end date."""
     return star(spark, source_dir).products
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales line with real dates and repaired sales amount and price."""
     return star(spark, source_dir).sales
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographics with ids conformed to CRM keys, future birthdates removed, gender decoded."""
     return star(spark, source_dir).demographics
 
 
 def silver_demographics_anchored(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As silver_demographics, but stripping ``NAS`` only as a true prefix of the id."""
     return silver.silver_demographics(read_source(spark, source_dir, "erp_cust_az12"), LOAD_TIME, anchored=True)
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP locations with hyphens removed from ids and countries standardised."""
     return star(spark, source_dir).locations
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unchanged category rows with the load time."""
     return star(spark, source_dir).categories
 
 
@@ -72,6 +82,7 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers_prefer_crm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with gender from CRM when known, then ERP, then ``n/a``."""
     s = star(spark, source_dir)
     return gold.dim_customers(s.customers, s.demographics, s.locations, prefer_crm=True)
 
@@ -82,6 +93,7 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product version with its validity period and category, numbered."""
     return star(spark, source_dir).product_history
 
 
@@ -91,6 +103,7 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact with the product version valid on each line's order date and its cost."""
     s = star(spark, source_dir)
     return gold.fact_sales_as_of(s.sales, s.product_history, s.dim_customers)
 
@@ -109,28 +122,33 @@ def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- loads ----------------------------------------------------------------
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the delivery's six files into bronze (malformed lines quarantined); loaded and rejected counts."""
     wh = warehouse(spark, "bronze")
     return loads.load_bronze(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)))
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the six source tables into silver; rows read and written per table."""
     return loads.load_silver(
         warehouse(spark, "silver"), LOAD_TIME, source=lambda t: read_source(spark, source_dir, t)
     )
 
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean into silver, then publish both dimensions and the fact; their row counts."""
     wh = warehouse(spark, "gold")
     loads.load_silver(wh, LOAD_TIME, source=lambda t: read_source(spark, source_dir, t))
     return loads.publish_gold(wh)
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery lines to bronze, silver and gold in one run; row counts of the fifteen tables."""
     wh = warehouse(spark, "refresh")
     return loads.refresh(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)), LOAD_TIME)
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the bronze and silver loads and return the run's audit rows."""
     wh = warehouse(spark, "audit")
     loads.load_bronze(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)))
     loads.load_silver(wh, LOAD_TIME)
@@ -149,26 +167,32 @@ def bronze_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the CRM customer files of the delivery into bronze."""
     return bronze_table(spark, source_dir, "crm_cust_info")
 
 
 def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the CRM product files of the delivery into bronze."""
     return bronze_table(spark, source_dir, "crm_prd_info")
 
 
 def bronze_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the CRM sales files of the delivery into bronze (dates stay integers)."""
     return bronze_table(spark, source_dir, "crm_sales_details")
 
 
 def bronze_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the ERP location files of the delivery into bronze."""
     return bronze_table(spark, source_dir, "erp_loc_a101")
 
 
 def bronze_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the ERP demographics files of the delivery into bronze."""
     return bronze_table(spark, source_dir, "erp_cust_az12")
 
 
 def bronze_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the ERP category files of the delivery into bronze."""
     return bronze_table(spark, source_dir, "erp_px_cat_g1v2")
 
 
@@ -181,79 +205,97 @@ def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- reports --------------------------------------------------------------
 def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost change between consecutive versions of each product."""
     return reports.product_cost_changes(read_source(spark, source_dir, "crm_prd_info"))
 
 
 def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales, quantity, orders and customers with running total and change."""
     return reports.sales_trends(star(spark, source_dir).fact_sales)
 
 
 def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, buyers or not: orders, products, sales, quantity, first and last order."""
     s = star(spark, source_dir)
     return reports.customer_behavior(s.dim_customers, s.fact_sales)
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per current product: sales, quantity, buyers, margin and rank within its category."""
     s = star(spark, source_dir)
     return reports.product_performance(s.dim_products, s.fact_sales)
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hundred customers with the highest sales, ties at the cut kept."""
     s = star(spark, source_dir)
     return reports.top_customers(reports.customer_behavior(s.dim_customers, s.fact_sales), k=100)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best-selling current products of each category, ties kept."""
     s = star(spark, source_dir)
     return reports.top_products_per_category(reports.product_performance(s.dim_products, s.fact_sales), k=5)
 
 
 def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order number with line count, products, totals and dates."""
     return reports.order_summary(star(spark, source_dir).sales)
 
 
 def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month: days to ship and lines shipped early, late or before ordering."""
     return reports.shipping_lead_times(star(spark, source_dir).sales)
 
 
 def sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, quantity and orders per customer country and order month."""
     return reports.sales_by_country_month(star(spark, source_dir).sales_wide)
 
 
 def sales_by_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales by category and subcategory with subtotals and grand total."""
     return reports.sales_by_category_rollup(star(spark, source_dir).sales_wide)
 
 
 def category_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of its year's sales."""
     return reports.category_share_by_year(star(spark, source_dir).sales_wide)
 
 
 def product_yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product and year: sales, previous year's sales and growth."""
     return reports.product_yearly_growth(star(spark, source_dir).fact_sales)
 
 
 def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, sales and lines by age band at the load day and gender."""
     s = star(spark, source_dir)
     return reports.sales_by_age_band(s.fact_sales, s.dim_customers, LOAD_TIME)
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention of customers grouped by the month of their first order."""
     return reports.customer_cohorts(star(spark, source_dir).fact_sales)
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quartile scores per buying customer."""
     return reports.rfm_scores(star(spark, source_dir).fact_sales, LOAD_TIME)
 
 
 def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and an approximate distinct-customer count per order month."""
     return reports.approx_monthly_customers(star(spark, source_dir).fact_sales)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per month."""
     return reports.approx_order_value_quantiles(star(spark, source_dir).sales)
 
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next three months of sales per category from the monthly trend."""
     return reports.monthly_sales_forecast(star(spark, source_dir).sales_wide)
 
 
@@ -263,63 +305,77 @@ def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each source table."""
     return quality.row_counts(_sources(spark, source_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct rows and repeated rows of each source table."""
     return quality.exact_duplicate_rows(_sources(spark, source_dir))
 
 
 def string_width_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text values over 50 characters and the longest length per text column."""
     return quality.string_width_check(_sources(spark, source_dir))
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type, NULLs, distinct values, text lengths and blanks of every source column."""
     return quality.column_profile(_sources(spark, source_dir))
 
 
 def sales_date_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose date has 8 digits but is no real day, per column."""
     return quality.sales_date_violations(read_source(spark, source_dir, "crm_sales_details"))
 
 
 def sales_amount_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose amount or price the cleaning changes, raw beside cleaned."""
     return quality.sales_amount_repairs(read_source(spark, source_dir, "crm_sales_details"))
 
 
 def duplicate_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids delivered in several records, with dates and ties."""
     return quality.duplicate_customer_records(read_source(spark, source_dir, "crm_cust_info"))
 
 
 def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw code values that decode to ``n/a``, with row counts."""
     src = _sources(spark, source_dir)
     return quality.unmapped_codes(src["crm_cust_info"], src["crm_prd_info"], src["erp_cust_az12"], src["erp_loc_a101"])
 
 
 def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines without a current product or a customer, with the reason."""
     s = star(spark, source_dir)
     return quality.orphan_sales(s.sales, s.dim_products, s.dim_customers)
 
 
 def unmatched_category_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category ids from product keys that no category row carries."""
     s = star(spark, source_dir)
     return quality.unmatched_category_ids(s.products, s.bronze("erp_px_cat_g1v2"))
 
 
 def unmatched_erp_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP rows whose conformed id matches no CRM customer."""
     s = star(spark, source_dir)
     return quality.unmatched_erp_customers(s.customers, s.demographics, s.locations)
 
 
 def join_key_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lookup keys matching several dimension rows and the sales lines they multiply."""
     s = star(spark, source_dir)
     return quality.join_key_fanout(s.sales, s.dim_products, s.dim_customers)
 
 
 def product_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Short product keys shared by several full product keys."""
     return quality.product_key_collisions(read_source(spark, source_dir, "crm_prd_info"))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows each cleansing rule repairs, duplicate keys, orphans and multiplied fact rows."""
     s = star(spark, source_dir)
     return quality.quality_report(
         _sources(spark, source_dir),
@@ -335,4 +391,5 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of customer ids linked through shared customer numbers, transitively."""
     return identity.customer_identity_groups(read_source(spark, source_dir, "crm_cust_info"))
