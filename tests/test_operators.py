@@ -129,3 +129,22 @@ def test_command_line_lists_every_job():
     names = available_jobs()
     assert "fact_sales" in names and "warehouse_refresh" in names
     assert "star" not in names and "extract_lines" not in names
+
+
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
+def test_lookup_join_with_validity_condition(spark, broadcast_rows):
+    # Versions of key 1 valid on different day ranges; a third of the lines use key 1.
+    lines = [(1 if i % 3 == 0 else i % 5, i % 30) for i in range(300)] + [(None, 3)]
+    versions = [(1, "v1", 0, 9), (1, "v2", 10, None), (2, "w", 5, 20), (3, "x", 0, None)]
+    l = spark.createDataFrame(lines, "k int, day int")
+    r = spark.createDataFrame(versions, "vk int, name string, start int, stop int")
+    valid = (F.col("start") <= F.col("day")) & (F.col("stop").isNull() | (F.col("day") <= F.col("stop")))
+    out = lookup_join(l, r, F.col("k"), F.col("vk"), right_columns=["name", "start", "stop"], condition=valid,
+                      max_broadcast_rows=broadcast_rows, hot_key_rows=20)
+    got = sorted((x.k if x.k is not None else -1, x.day, x.name or "") for x in out.collect())
+    expected = []
+    for k, day in lines:
+        names = [n for vk, n, a, b in versions if vk == k and a <= day and (b is None or day <= b)]
+        for n in names or [""]:
+            expected.append((k if k is not None else -1, day, n))
+    assert got == sorted(expected)
