@@ -37,10 +37,14 @@ def number_rows(
 
     Rows equal in every ``order_by`` expression get consecutive numbers in an
     arbitrary order, so callers list every output column to make the
-    numbering deterministic up to identical rows.
+    numbering deterministic up to identical rows. Even a third of all rows
+    sharing one sort key is split across tasks.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order_by).withColumn(_POS, F.monotonically_increasing_id())
+    # A random last sort key spreads rows equal in every order_by expression
+    # (say, many copies of one record) over several range partitions; such
+    # rows are interchangeable, so their relative order does not matter.
+    ordered = df.orderBy(*order_by, F.rand(29)).withColumn(_POS, F.monotonically_increasing_id())
     frozen = ordered.checkpoint(eager=True)
     part = F.shiftrightunsigned(F.col(_POS), 33)
     counts = frozen.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))

@@ -148,3 +148,20 @@ def test_lookup_join_with_validity_condition(spark, broadcast_rows):
         for n in names or [""]:
             expected.append((k if k is not None else -1, day, n))
     assert got == sorted(expected)
+
+
+def test_number_rows_spreads_identical_copies(spark):
+    # A third of the rows are copies of one record: they must not all land in one partition.
+    rows = [(1, "same")] * 3000 + [(i, "other") for i in range(6000)]
+    df = spark.createDataFrame(rows, "k int, s string").repartition(8)
+    # Keep the range partitions as planned: this data is small enough for
+    # adaptive execution to merge them all into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = number_rows(df, ["k", "s"], "n")
+        copies = out.where((F.col("k") == 1) & (F.col("s") == "same"))
+        tasks = copies.select(F.shiftrightunsigned(F.monotonically_increasing_id(), 33).alias("p")).distinct().count()
+        assert out.select(F.min("n"), F.max("n"), F.countDistinct("n")).first() == (1, 9000, 9000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 1
