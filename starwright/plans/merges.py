@@ -38,9 +38,12 @@ BATCH_LOG_SCHEMA = ddl("table_name string, batch string, rows_written bigint, lo
 
 
 def _by_keys(df: DataFrame, keys: DataFrame, key: Column, key_col: str, keep: bool) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is (``keep``) or is not among ``keys[key_col]``."""
+    """Rows of ``df`` whose ``key`` is (``keep``) or is not among ``keys[key_col]``.
+
+    NULL-safe: a NULL key is one key, as the cleaning rules group NULL keys.
+    """
     right = F.broadcast(keys) if has_at_most(keys, KEY_FILTER_BROADCAST_ROWS) else keys
-    return df.join(right, key == right[key_col], "left_semi" if keep else "left_anti")
+    return df.join(right, key.eqNullSafe(right[key_col]), "left_semi" if keep else "left_anti")
 
 
 # -- customers ------------------------------------------------------------
