@@ -6,18 +6,19 @@
    cut into more parts than two similar sets can have differing elements, so
    at least one part of two similar sets is identical. Documents meet in the
    tile of each (band, part, content of the part).
-2. Tiles are walked in sorted order and give one edge per document; connected
-   components of these edges are candidate groups. Text that many documents
-   share makes no candidates unless a whole part of two sets is equal.
+2. Similar sets share not one tile but at least their number of parts less the
+   elements that may differ. Sets that share fewer tiles with any others are out:
+   text that many documents have in common makes no candidates by itself. What is
+   left gives one edge per tile and set, and connected components of these edges
+   are candidate groups.
 3. Inside a candidate group, bitmap signatures bound the overlap from above by
    counting bits, and the pairs that pass are decided exactly by intersecting
    the sorted arrays. Documents already linked through others are not compared
-   again, and equal sets are one entry.
+   again. Equal sets are one entry from the start.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from starwright.llm.sorted_runs import by_key, first_of_key
 from starwright.llm.text import mix, run_hashes, running, slices, word_hashes
 from starwright.operators.graph import connected_components
-from starwright.session import checkpoint_root
+from starwright.session import checkpoint_root, scratch_path
 
 BAND = 1.5
 BITS = 1024
@@ -50,27 +51,31 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield hashes[:0]
 
 
-def tile_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the tiles a set belongs to; similar sets share one at least."""
+def set_key(grams: np.ndarray) -> np.uint64:
+    return mix(running(mix(grams))[-1:] + np.uint64(len(grams)))[0]
+
+
+def tile_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the tiles a set belongs to and, for each, its size band together
+    with the number of tiles of that band that a similar set shares at least."""
     n, share = len(grams), percent / 100
-    keys = []
+    keys, bands = [], []
     band = int(math.log(n, BAND) + 1e-9)
     total = running(mix(grams))
-    while BAND ** (band + 1) / share + 1 >= n and band >= 0:
-        low, high = BAND**band, BAND ** (band + 1)
+    while band >= 0 and BAND ** (band + 1) / share + 1 >= n:
+        high = BAND ** (band + 1)
         differing = int((1 - share) / (1 + share) * (high + high / share) + 2)
-        parts = int(differing * 1.15 + 6)
+        parts = int(differing * 1.4 + 6)
         edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         cuts = np.concatenate(([0], np.searchsorted(grams, edges), [n]))
         filled = cuts[1:] > cuts[:-1]
         content = total[cuts[1:]] - total[cuts[:-1]]
         found = mix(content + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-        # With more filled parts than differing elements, one filled part is equal.
+        # Empty parts tell nothing and are only needed where too few are filled.
         keys.append(found[filled] if filled.sum() > differing else found)
-        if low <= 1:
-            break
+        bands.append(np.full(len(keys[-1]), (band << 40) + len(keys[-1]) - differing))
         band -= 1
-    return np.concatenate(keys)
+    return np.concatenate(keys), np.concatenate(bands)
 
 
 def bitmap(grams: np.ndarray) -> np.ndarray:
@@ -85,10 +90,8 @@ class Group:
     def __init__(self, percent: int):
         self.percent = percent
         self.sets: list[np.ndarray] = []
-        self.known: dict[bytes, int] = {}
         self.parent: list[int] = []
         self.ids: list[int] = []
-        self.owner: list[int] = []
         self.maps = np.zeros((16, BITS // 64), np.uint64)
         self.sizes = np.zeros(16, np.int64)
 
@@ -102,13 +105,6 @@ class Group:
         return 100 * common >= self.percent * (len(a) + len(b) - common)
 
     def add(self, doc_id: int, grams: np.ndarray) -> None:
-        key = hashlib.blake2b(grams.tobytes()).digest()
-        if key not in self.known:
-            self.known[key] = self._place(grams)
-        self.ids.append(doc_id)
-        self.owner.append(self.known[key])
-
-    def _place(self, grams: np.ndarray) -> int:
         n, here = len(self.sets), bitmap(grams)
         if n == len(self.sizes):
             self.maps = np.concatenate([self.maps, np.zeros_like(self.maps)])
@@ -123,13 +119,13 @@ class Group:
             top = self.root(int(i))
             if top != self.root(n) and self.similar(self.sets[i], grams):
                 self.parent[max(top, self.root(n))] = min(top, self.root(n))
+        self.ids.append(doc_id)
         self.sets.append(grams)
         self.maps[n], self.sizes[n] = here, len(grams)
-        return n
 
     def components(self) -> tuple[list[int], list[int]]:
         least: dict[int, int] = {}
-        roots = [self.root(x) for x in self.owner]
+        roots = [self.root(i) for i in range(len(self.ids))]
         for top, doc_id in zip(roots, self.ids):
             least[top] = min(doc_id, least.get(top, doc_id))
         return self.ids, [least[x] for x in roots]
@@ -150,44 +146,61 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     named = docs.where("doc_id is not null")
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.array([len(s) for s in shingle_sets(batch["text"], words)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], counts], ["doc_id", "n_shingles"])
+            found = [(len(s), int(set_key(s).view(np.int64)) if len(s) else None) for s in shingle_sets(batch["text"], words)]
+            counts, keys = pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], counts, keys], ["doc_id", "n_shingles", "node"])
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out() -> pa.RecordBatch:
+            columns = [np.concatenate(c) for c in zip(*rows)]
+            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["tile", "node", "band"])
+
         for batch in batches:
-            ids, seen = np.asarray(batch["doc_id"]), set()
-            keys, owners, held = [], [], 0
-            for doc_id, grams in zip(ids, shingle_sets(batch["text"], words)):
-                if not len(grams):
+            seen, rows, held = set(), [], 0
+            for grams in shingle_sets(batch["text"], words):
+                node = set_key(grams)
+                if not len(grams) or node in seen:
                     continue
-                # Equal sets meet through one key for the whole set.
-                whole = mix(running(mix(grams))[-1:] + np.uint64(len(grams)))
-                key = whole.tobytes()
-                found = whole if key in seen else np.concatenate([whole, tile_keys(grams, percent)])
-                seen.add(key)
-                keys.append(found)
-                owners.append(np.full(len(found), doc_id))
-                held += len(found)
+                seen.add(node)
+                keys, bands = tile_keys(grams, percent)
+                rows.append((keys, np.full(len(keys), node), bands))
+                held += len(keys)
                 if held > 500_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["tile", "doc_id"])
-                    keys, owners, held = [], [], 0
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["tile", "doc_id"])
+                    yield out()
+                    rows, held = [], 0
+            if rows:
+                yield out()
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, first in first_of_key(batches, "tile"):
+            nodes = np.asarray(batch["node"])
+            take = nodes != nodes[first]
+            take[1:] &= nodes[1:] != nodes[:-1]
+            take[first[take]] = True
+            yield batch.filter(pa.array(take))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, again, first in first_of_key(batches, "tile"):
-            ids = np.asarray(batch["doc_id"])
-            pairs = np.unique(np.stack([ids[first[again]], ids[again]]), axis=1)
+            nodes = np.asarray(batch["node"])
+            pairs = np.unique(np.stack([nodes[first[again]], nodes[again]]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["src", "dst"])
 
-    edges = by_key(named.mapInArrow(tiles, "tile long, doc_id long"), "tile", "doc_id").mapInArrow(meet, "src long, dst long").distinct()
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    sizes = stored(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "shingle-sets")
+    common = stored(by_key(named.mapInArrow(tiles, "tile long, node long, band long"), "tile", "node").mapInArrow(shared, "tile long, node long, band long"), "shared-tiles")
+    enough = common.groupBy("node", "band").count().where("count >= band % 1099511627776").select("node", "band")
+    edges = by_key(common.join(enough, ["node", "band"]).select("tile", "node"), "tile", "node").mapInArrow(meet, "src long, dst long").distinct()
     groups = connected_components(edges)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, group = None, Group(percent)
-        names = ["doc_id", "component_id"]
+        names = ["first_id", "component_id"]
         for batch in batches:
             found = np.asarray(batch["component"])
             for i, grams in enumerate(shingle_sets(batch["text"], words)):
@@ -199,18 +212,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if group.ids:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in group.components()], names)
 
-    members = named.join(groups.withColumnRenamed("node", "doc_id"), "doc_id").select("component", "doc_id", "text")
-    linked = (
-        by_key(members, "component", "doc_id")
-        .mapInArrow(link, "doc_id long, component_id long")
-        .groupBy("doc_id")
-        .agg(F.min("component_id").alias("component_id"))
-    )
-    return (
-        docs.mapInArrow(sizes, "doc_id long, n_shingles long")
-        .join(linked, "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    )
+    # One document stands for all that have its set.
+    firsts = sizes.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    members = firsts.join(groups, "node").select(F.col("first_id").alias("doc_id"), "component")
+    members = named.join(members, "doc_id").select("component", "doc_id", "text")
+    linked = by_key(members, "component", "doc_id").mapInArrow(link, "first_id long, component_id long").groupBy("first_id").agg(F.min("component_id").alias("component_id"))
+    classes = firsts.join(linked, "first_id", "left").select("node", F.coalesce("component_id", "first_id").alias("component_id"))
+    return sizes.join(classes, "node", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
