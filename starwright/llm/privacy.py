@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.expressions import using, words
+from starwright.llm.expressions import broadcast_if_small, using, words
 from starwright.session import checkpoint_root
 
 #: What each kind looks like. A run of characters is tried from its start only
@@ -99,7 +99,7 @@ def revealing_terms(docs: DataFrame, disclosure: float, contexts: int, reach: in
     candidates = together.where(F.col("contexts") >= contexts).join(entities, "entity").checkpoint()
     if candidates.isEmpty():
         return candidates.select("term", F.lit(0.0).alias("disclosure")).limit(0)
-    wanted = candidates.select("term").distinct()
+    wanted = broadcast_if_small(candidates.select("term").distinct())
     spread = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     information = F.log2(total / F.col("with_entity"))
     mutual = F.log2(F.col("both") * F.lit(float(total)) / (F.col("with_entity") * F.col("with_term")))
@@ -107,7 +107,7 @@ def revealing_terms(docs: DataFrame, disclosure: float, contexts: int, reach: in
     return candidates.join(spread, "term").groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= disclosure)
 
 
-def sanitise(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, contexts: int = 3, reach: int = 60) -> DataFrame:
+def sanitise(docs: DataFrame, generalise: float = 0.95, remove: float = 0.999, contexts: int = 3, reach: int = 60) -> DataFrame:
     """``doc_id, spans, sanitised`` for every document.
 
     ``spans`` lists what was found as ``start, kind, end, value``: kinds 0 to 3 are
@@ -122,11 +122,11 @@ def sanitise(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, con
     terms = revealing_terms(found, generalise, contexts, reach).checkpoint()
     if not terms.isEmpty():
         # Few documents hold such terms; each gets one pattern of its own terms.
-        held = docs.select("doc_id", F.explode(F.array_distinct(words(F.coalesce("text", F.lit(""))))).alias("term")).join(terms, "term")
+        held = docs.select("doc_id", F.explode(F.array_distinct(words(F.coalesce("text", F.lit(""))))).alias("term")).join(broadcast_if_small(terms), "term")
         quoted = F.concat(F.lit(r"\Q"), F.col("term"), F.lit(r"\E"))
         level = lambda low, name: F.array_join(F.collect_set(F.when((F.col("disclosure") >= remove) == low, quoted)), "|").alias(name)
-        held = held.groupBy("doc_id").agg(level(False, "softer"), level(True, "harder"))
-        found = found.join(held, "doc_id", "left")
+        held = held.groupBy("doc_id").agg(level(False, "softer"), level(True, "harder")).checkpoint()
+        found = found.join(broadcast_if_small(held), "doc_id", "left")
         for name, kind in (("softer", 4), ("harder", 5)):
             whole = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.col(name), F.lit(r")(?![^\x20\x09-\x0D])"))
             found = found.withColumn("found", F.concat("found", F.when(F.length(name) > 0, spans(F.col("text"), whole, lambda x: F.lit(True), kind)).otherwise(_no_spans())))

@@ -1,0 +1,180 @@
+"""Corpus operators on small made-up rows, odd ones included."""
+
+import os
+import random
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from starwright.llm import exact_duplicates as exact
+from starwright.llm.chat import expand_examples, format_conversations, read_back
+from starwright.llm.decontamination import benchmark_matches
+from starwright.llm.packing import pack
+from starwright.llm.privacy import sanitise
+from starwright.llm.quality import quality_scores, train_quality
+from starwright.llm.repeated_passages import remove_repeated_passages
+from starwright.llm.sharding import communication_matrix, shard_rows
+from starwright.llm.similarity_join import near_duplicates
+from starwright.llm.toxicity import segments, toxicity_scores, train_toxicity
+
+# "print" and "found" clash with columns the operators use themselves.
+SCHEMA = "doc_id long, text string, source string, print string, found string"
+
+
+def words(seed, n):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghij", k=4)) for _ in range(n))
+
+
+@pytest.fixture(scope="module")
+def texts():
+    base = words(1, 120)
+    near = base.split()
+    near[50] = "changed"
+    passage = words(2, 30)
+    return {
+        1: base, 2: base.replace(" ", "\n "), 3: " ".join(near), 4: None, 5: "", 6: " \t", 7: "one two",
+        8: "One two", 9: words(3, 40) + " " + passage, 10: passage + " " + words(4, 40), 11: "the " * 60, 12: words(5, 30_000),
+    }
+
+
+@pytest.fixture(scope="module")
+def docs(spark, texts):
+    return spark.createDataFrame([(i, t, None if i % 5 == 0 else f"s{i % 3}", "x", "y") for i, t in texts.items()], SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def split(text):
+    return [w for w in re.split("[ \t-\r]+", text or "") if w]
+
+
+@pytest.mark.parametrize("primes", [exact.PRIMES, (2, 3)])
+def test_exact_duplicates(docs, texts, primes):
+    """Weak fingerprints make different texts collide; the comparison tells them apart."""
+    got = {r.doc_id: r for r in exact.exact_duplicates(docs, primes).collect()}
+    for i, text in texts.items():
+        same = [j for j in texts if "".join(split(texts[j])) == "".join(split(text))]
+        keep = min(same, key=lambda j: (-len(texts[j] or ""), j))
+        assert (got[i].keep_id, got[i].group_size, got[i].kept) == (keep, len(same), i == keep)
+
+
+def test_fingerprints_of_pieces_combine():
+    prime = exact.PRIMES[0]
+    weights = {prime: exact._powers(prime)}
+    a, b = b"abc" * 50_000, b"xyz" * 70_000
+    whole, left, right = (exact.fingerprint(x, weights) >> 32 for x in (a + b, a, b))
+    assert exact.combine(left, right, len(b), prime) == whole
+
+
+def test_near_duplicates(docs):
+    got = {r.doc_id: r for r in near_duplicates(docs).collect()}
+    assert {i: r.component_id for i, r in got.items()} == {i: {2: 1, 3: 1, 8: 7}.get(i, i) for i in got}
+    assert [got[i].n_shingles for i in (4, 5, 6, 7, 11)] == [0, 0, 0, 1, 1]
+
+
+def test_repeated_passages(docs, texts):
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        own = split(text)
+        gone = set()
+        for k in range(len(own) - 19):
+            key = tuple(own[k : k + 20])
+            gone |= set(range(k, k + 20)) if key in seen else set()
+            seen.add(key)
+        expected[i] = (" ".join(w for k, w in enumerate(own) if k not in gone), len(own), len(gone))
+    assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect()} == expected
+
+
+def test_benchmark_matches(spark, texts):
+    item = texts[9].split()[-30:]
+    edited = item[:1] + ["changed"] + item[2:]
+    items = spark.createDataFrame([(1, " ".join(item).upper()), (2, " ".join(edited)), (3, "too short"), (4, None)], "item_id long, text string")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in benchmark_matches(docs, items).collect()}
+    assert got[9, 1] == (1.0, 40) and got[10, 1] == (1.0, 0)
+    assert set(got) == {(9, 1), (10, 1), (9, 2), (10, 2)}
+
+
+def test_sanitise(spark):
+    # Made-up contact data.
+    rows = [(1, "write to ann@example.com, or +1 (555) 010-9999"), (2, "card 4111 1111 1111 1111 at 10.0.0.300 and 10.0.0.3"), (3, None), (4, "a@b.c_d@e.f")]
+    got = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].sanitised == "write to [email], or [phone]"
+    assert got[2].sanitised == "card [card] at 10.0.0.300 and [ip]"
+    assert [s.value for s in got[4].spans] == ["a@b.c", "_d@e.f"] and got[3].sanitised == ""
+
+
+def test_terms_that_give_an_entity_away(spark):
+    # Made-up: one name always stands beside one address.
+    rows = [(i, f"{words(i, 12)} Quillfeather q@example.com {words(i + 100, 12)}") for i in range(5)] + [(i, words(i, 20)) for i in range(10, 60)]
+    got = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("Quillfeather" not in r.sanitised for r in got.values())
+    assert not any(got[i].spans for i in range(10, 60))
+
+
+def test_chat_round_trip(spark):
+    # Made-up turns, some with control strings and escapes.
+    turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant"), (1, 1, "assistant", "<\\|x|> <|"), (1, 2, "assistant", None), (2, 0, None, "a\nb"), (2, None, "a\nb", "")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    made = format_conversations(df)
+    got = {r.conv_id: r for r in read_back(made).collect()}
+    assert [(t.role, t.text) for t in got[1].turns] == [("user", turns[0][3]), ("assistant", turns[1][3]), ("assistant", "")]
+    assert got[1].targets == [turns[1][3], ""] and got[2].targets == []
+    assert [(t.role, t.text) for t in got[2].turns] == [("a\nb", ""), ("", "a\nb")]
+    examples = expand_examples(made).collect()
+    assert len(examples) == 2 and all(e.prompt.endswith("<|im_start|>assistant\n") for e in examples)
+
+
+def test_shards(spark, docs):
+    many = docs.unionByName(docs).crossJoin(spark.range(7).select(F.lit(1).alias("one")))
+    rows = shard_rows(many, 5).collect()
+    sizes = [sorted(r.slot for r in rows if r.shard == s) for s in range(5)]
+    assert sum(map(len, sizes)) == len(rows) == 168 and all(s == list(range(len(s))) and len(s) in (33, 34) for s in sizes)
+    matrix = communication_matrix([10, 0, 25], 4, 1)
+    assert matrix.sum(axis=1).tolist() == [10, 0, 25] and matrix.sum(axis=0).tolist() == [9, 9, 9, 8]
+
+
+def test_packing(docs, texts):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = pack(docs, path, length=256).collect()
+    tokenizer = Tokenizer.from_file(path)
+    for i, text in texts.items():
+        own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
+        ids = [int.from_bytes(x[k : k + 4], "little") for x in (r.ids for r in own) for k in range(0, len(x), 4)]
+        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+    filled = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    assert all(n == 256 for s, n in filled.items() if s != max(filled))
+
+
+def test_segments():
+    assert segments(*map(__import__("numpy").array, ([3, 5, 100], [4.0, 4.0, 2.0]))) == [(3, 6, pytest.approx(7.9)), (100, 101, pytest.approx(2.0))]
+
+
+def test_classifiers_on_held_out_rows(spark):
+    # Made-up texts: label 0 of quality repeats one word, toxic ones hold an insult.
+    rows = [(i, words(i, 60) if i % 3 else "word " * 60, int(i % 3 > 0), 0) for i in range(300)]
+    rows += [(i, words(i, 30) + " nitwit " + words(i + 1, 30), 1, 1) for i in range(300, 400)] + [(400, None, None, None), (401, "", 1, 0)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    docs, labels = df.select("doc_id", "text"), df.select("doc_id", "quality", "toxic")
+    for scores, label in ((quality_scores(docs, train_quality(docs, labels)), "quality"), (toxicity_scores(docs, train_toxicity(docs, labels)), "toxic")):
+        known = scores.join(labels, "doc_id").where("doc_id < 400 and crc32(string(doc_id)) % 4 = 2").collect()
+        assert scores.count() == 402 and len(known) > 50
+        assert sum((r.score > 0.5) == (r[label] == 1) for r in known) > 0.95 * len(known)
+
+
+def test_empty_tables(spark, empty):
+    for df in (exact.exact_duplicates(empty), near_duplicates(empty), remove_repeated_passages(empty), sanitise(empty), shard_rows(empty, 3),
+               pack(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), benchmark_matches(empty, spark.createDataFrame([], "item_id long, text string"))):
+        assert df.count() == 0
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert quality_scores(empty, train_quality(empty, labels)).count() == toxicity_scores(empty, train_toxicity(empty, labels)).count() == 0
