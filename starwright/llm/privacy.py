@@ -100,7 +100,8 @@ def revealing_terms(docs: DataFrame, disclosure: float, contexts: int, reach: in
     if candidates.isEmpty():
         return candidates.select("term", F.lit(0.0).alias("disclosure")).limit(0)
     wanted = broadcast_if_small(candidates.select("term").distinct())
-    spread = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    # Counted before the join: a common word near an entity then costs one row for each task.
+    spread = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).join(wanted, "term")
     information = F.log2(total / F.col("with_entity"))
     mutual = F.log2(F.col("both") * F.lit(float(total)) / (F.col("with_entity") * F.col("with_term")))
     share = F.when(information > 0, mutual / information)
