@@ -24,9 +24,9 @@ REASON_FIELD_COUNT = "field_count"
 REASON_BAD_VALUE = "bad_value"
 REASON_TOO_LONG = "too_long"
 
-_INTEGER = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_INTEGER = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _convert(raw: Column, dtype) -> tuple[Column, Column]:

@@ -127,7 +127,7 @@ class Warehouse:
         except Exception as exc:
             result = LoadResult(layer, table, None, FAILED, error_class_of(exc), None)
             if audit:
-                self._audit(result, str(exc)[:2000], started, time.monotonic() - clock)
+                self._audit(result, str(exc), started, time.monotonic() - clock)
             raise
         result = LoadResult(layer, table, rows, SUCCEEDED, None, location)
         if audit:

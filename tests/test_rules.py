@@ -144,3 +144,15 @@ def test_split_product_key(spark):
     df = spark.createDataFrame([("AA-BB-CC-1",), ("AA-B",), (None,)], "prd_key string")
     got = [(r.cat_id, r.prd_key) for r in split_product_key(df).collect()]
     assert got == [("AA_BB", "CC-1"), ("AA_B", ""), (None, None)]
+
+
+def test_a_carriage_return_inside_the_field_is_no_number(spark):
+    from pyspark.sql.types import DateType, IntegerType, TimestampNTZType
+
+    from starwright.sources.delimited import _convert
+
+    row = spark.range(1).select(
+        *[_convert(F.lit(text + end), kind)[1].alias(f"{i}{len(end)}") for end in ("", "\r") for i, (text, kind) in enumerate(
+            [("10", IntegerType()), ("2024-01-31", DateType()), ("2024-01-31 10:00:00", TimestampNTZType())])]
+    ).first()
+    assert list(row) == [False] * 3 + [True] * 3
