@@ -42,22 +42,22 @@ def extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- silver ---------------------------------------------------------------
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per CRM customer id: newest record, trimmed names, decoded codes."""
-    return star(spark, source_dir).customers
+    return warehouse(spark, "silver-customers").publish("silver", "crm_cust_info", star(spark, source_dir).customers)
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every product version with split keys, default cost, decoded line and rebuilt end date."""
-    return star(spark, source_dir).products
+    return warehouse(spark, "silver-products").publish("silver", "crm_prd_info", star(spark, source_dir).products)
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sales line with real dates and repaired sales amount and price."""
-    return star(spark, source_dir).sales
+    return warehouse(spark, "silver-sales").publish("silver", "crm_sales_details", star(spark, source_dir).sales)
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP demographics with ids conformed to CRM keys, future birthdates removed, gender decoded."""
-    return star(spark, source_dir).demographics
+    return warehouse(spark, "silver-demographics").publish("silver", "erp_cust_az12", star(spark, source_dir).demographics)
 
 
 def silver_demographics_anchored(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,12 +67,12 @@ def silver_demographics_anchored(spark: SparkSession, source_dir: str) -> DataFr
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP locations with hyphens removed from ids and countries standardised."""
-    return star(spark, source_dir).locations
+    return warehouse(spark, "silver-locations").publish("silver", "erp_loc_a101", star(spark, source_dir).locations)
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unchanged category rows with the load time."""
-    return star(spark, source_dir).categories
+    return warehouse(spark, "silver-categories").publish("silver", "erp_px_cat_g1v2", star(spark, source_dir).categories)
 
 
 # -- gold -----------------------------------------------------------------
@@ -141,10 +141,15 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.publish_gold(wh)
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery lines to bronze, silver and gold in one run; row counts of the fifteen tables."""
-    wh = warehouse(spark, "refresh")
-    return loads.refresh(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)), LOAD_TIME)
+def warehouse_refresh(
+    spark: SparkSession, source_dir: str, root: str | None = None, as_of: datetime = LOAD_TIME
+) -> DataFrame:
+    """Delivery lines to bronze, silver and gold in one run; row counts of the fifteen tables.
+
+    The tables go to the storage ``root``, replacing those there, or to a fresh one.
+    """
+    wh = Warehouse(configure(spark), root) if root else warehouse(spark, "refresh")
+    return loads.refresh(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)), as_of)
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,37 +26,35 @@ def _canonical(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    # Exploding reads the edges once, where a union of both directions reads them twice.
+    directions = F.array(
+        F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v"))
     )
+    both = edges.select(F.explode(directions).alias("e")).select("e.u", "e.v")
     mins = both.groupBy(F.col("u").alias("__u")).agg(F.min("v").alias("__mv"))
     larger = both.where(F.col("v") > F.col("u"))
-    linked = lookup_join(larger, mins, F.col("u"), F.col("__u"), right_columns=["__mv"])
+    linked = lookup_join(larger, mins, F.col("u"), F.col("__u"), right_columns=["__mv"], size_bound=both)
     return _canonical(linked.select("v", F.least("u", "__mv").alias("m")), "v", "m")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     mins = edges.groupBy(F.col("a").alias("__a")).agg(F.min("b").alias("__m"))
-    linked = lookup_join(edges, mins, F.col("a"), F.col("__a"), right_columns=["__m"])
-    moved = linked.select(F.col("b").alias("x"), F.col("__m").alias("y")).unionByName(
-        linked.select(F.col("a").alias("x"), F.col("__m").alias("y"))
-    )
-    return _canonical(moved, "x", "y")
+    linked = lookup_join(edges, mins, F.col("a"), F.col("__a"), right_columns=["__m"], size_bound=edges)
+    return _canonical(linked.select(F.explode(F.array("a", "b")).alias("x"), F.col("__m").alias("y")), "x", "y")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node touching an edge; the component is the
     smallest node of its connected component. Nodes need a total order."""
     current = _canonical(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()), src, dst).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
+    size, changed = current.count(), True
+    while changed:
+        # Both halves are stored: the second one reads the first one's edges several times.
+        nxt = _small_star(_large_star(current).checkpoint(eager=True)).checkpoint(eager=True)
+        before, size = size, nxt.count()
         # Both are sets of distinct edges: equal sizes and no new edge mean equal sets.
-        changed = nxt.count() != current.count() or nxt.join(current, ["a", "b"], "left_anti").limit(1).count() > 0
+        changed = size != before or not nxt.join(current, ["a", "b"], "left_anti").isEmpty()
         current = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every non-smallest node has exactly one edge, to its component's smallest node.
     members = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component"))

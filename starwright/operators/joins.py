@@ -36,8 +36,8 @@ _RSALT = "__dim_salt"
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds no more than ``rows`` rows; reads at most rows + 1."""
-    return df.limit(rows + 1).count() <= rows
+    """True when ``df`` holds no more than ``rows`` rows (counted in every task, not in one)."""
+    return df.count() <= rows
 
 
 def hot_keys(keys: DataFrame, key_col: str, max_hot_keys: int, hot_key_rows: int) -> DataFrame:

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.cleanse import enforce_text_width
 from starwright.plans import gold, silver
+from starwright.plans.quality import assert_text_widths
 from starwright.schemas import SOURCE_TABLES
 from starwright.sources.delimited import (
     malformed,
@@ -31,6 +33,10 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 QUARANTINE = "quarantine"
+# Demographics are cleaned before locations.
+SILVER_TABLES = [
+    "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"
+]
 GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
 
 
@@ -51,7 +57,7 @@ def staged_lines_parser(warehouse: Warehouse, lines: DataFrame) -> Callable[[str
     for table, suffix in SOURCE_FILES.items():
         cond = F.col("file_path").endswith(F.lit(suffix))
         route = F.when(cond, F.lit(table)) if route is None else route.when(cond, F.lit(table))
-    path = f"{warehouse.root}/_staging/lines-{warehouse.run_id}"
+    path = f"{warehouse.root}/_staging/lines-{uuid4().hex[:12]}"
     lines.withColumn("source_table", route).where(F.col("source_table").isNotNull()).write.partitionBy(
         "source_table"
     ).parquet(path)
@@ -87,12 +93,12 @@ def load_bronze(warehouse: Warehouse, parsed: Callable[[str], DataFrame]) -> Dat
     warehouse.create_layer(BRONZE)
     warehouse.create_layer(QUARANTINE)
     out = []
-    with warehouse.audit_batch():
+    with warehouse.layer_load(BRONZE):
         for table in SOURCE_TABLES:
             rows = parsed(table).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                loaded = warehouse.replace(BRONZE, table, well_formed(rows, table))
                 rejected = warehouse.replace(QUARANTINE, table, malformed(rows), audit=False)
+                loaded = warehouse.replace(BRONZE, table, well_formed(rows, table))
             finally:
                 rows.unpersist()
             out.append((table, loaded.rows_written, rejected.rows_written))
@@ -138,27 +144,29 @@ def load_silver(
     """Clean the six bronze tables into silver in order, stamping ``as_of``.
 
     ``strict_dates`` makes an impossible sales date fail the load;
-    ``strict_widths`` names tables whose text must fit the 50-character
-    columns or fail the load. ``source`` overrides where bronze rows come
+    ``strict_widths`` names tables whose bronze text must fit the source
+    systems' 50 characters or fail the load. ``source`` overrides where bronze rows come
     from (the stored bronze tables by default). Returns
     ``table_name, rows_read, rows_written``.
     """
     warehouse.create_layer(SILVER)
     read = source or (lambda t: warehouse.table(BRONZE, t))
+
+    def cleaned(table: str) -> DataFrame:
+        bronze = read(table)
+        if strict_widths and table in strict_widths:
+            assert_text_widths({table: bronze})
+        if table == "crm_sales_details":
+            return silver.silver_sales(bronze, as_of, strict=strict_dates)
+        return silver.SILVER_BUILDERS[table](bronze, as_of)
+
     out = []
-    with warehouse.audit_batch():
-        for table in SOURCE_TABLES:
-            bronze = read(table)
-            if table == "crm_sales_details":
-                cleaned = silver.silver_sales(bronze, as_of, strict=strict_dates)
-            else:
-                cleaned = silver.SILVER_BUILDERS[table](bronze, as_of)
-            if strict_widths and table in strict_widths:
-                cleaned = enforce_text_width(cleaned)
-            written = warehouse.replace(SILVER, table, cleaned)
+    with warehouse.layer_load(SILVER):
+        for table in SILVER_TABLES:
+            written = warehouse.replace(SILVER, table, partial(cleaned, table))
             # A plain count: an observation on the input would also see the
             # sampling pass of the range sorts some cleanings run.
-            out.append((table, bronze.count(), written.rows_written))
+            out.append((table, read(table).count(), written.rows_written))
     return warehouse.spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
 
 
@@ -173,17 +181,16 @@ def publish_gold(warehouse: Warehouse, *, prefer_crm: bool = False) -> DataFrame
     def s(table: str) -> DataFrame:
         return warehouse.table(SILVER, table)
 
-    with warehouse.audit_batch():
-        customers = gold.dim_customers(
+    with warehouse.layer_load(GOLD):
+        c = warehouse.replace(GOLD, "dim_customers", lambda: gold.dim_customers(
             s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"), prefer_crm=prefer_crm
+        ))
+        p = warehouse.replace(
+            GOLD, "dim_products", lambda: gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2"))
         )
-        c = warehouse.replace(GOLD, "dim_customers", customers)
-        products = gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2"))
-        p = warehouse.replace(GOLD, "dim_products", products)
-        fact = gold.fact_sales(
+        f = warehouse.replace(GOLD, "fact_sales", lambda: gold.fact_sales(
             s("crm_sales_details"), warehouse.table(GOLD, "dim_products"), warehouse.table(GOLD, "dim_customers")
-        )
-        f = warehouse.replace(GOLD, "fact_sales", fact)
+        ))
     return warehouse.spark.createDataFrame(
         [(r.table_name, r.rows_written) for r in (c, p, f)], "table_name string, row_count bigint"
     )
@@ -213,9 +220,9 @@ def refresh(warehouse: Warehouse, parsed: Callable[[str], DataFrame], as_of: dat
 
 
 def run_audit(warehouse: Warehouse) -> DataFrame:
-    """This run's audit rows as a queryable table (durations left out)."""
+    """This run's audit rows of tables (durations and whole layers left out)."""
     return (
         warehouse.audit()
-        .where(F.col("run_id") == warehouse.run_id)
+        .where((F.col("run_id") == warehouse.run_id) & F.col("table_name").isNotNull())
         .select("layer", "table_name", "rows_written", "status", "error_class")
     )

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -134,16 +135,11 @@ def load_sales_batch(warehouse: Warehouse, raw_batch: DataFrame, batch: str, as_
     """Clean one batch of raw sales lines into its partition of the batch table,
     replacing an earlier load of the same batch; records it in the batch log."""
     spark = warehouse.spark
-    path = f"{warehouse.root}/{SILVER_LAYER}/{SALES_BATCHES}"
-    cleaned = silver_sales(raw_batch, as_of).withColumn("load_batch", F.lit(batch))
+    # Written to the batch's own folder, so a batch delivered again without rows becomes empty.
+    path = f"{warehouse.root}/{SILVER_LAYER}/{SALES_BATCHES}/load_batch={quote(batch, safe='')}"
     obs = Observation(f"batch-{batch}-{uuid.uuid4().hex[:8]}")
-    (
-        cleaned.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_batch")
-        .parquet(path)
-    )
+    cleaned = silver_sales(raw_batch, as_of).observe(obs, F.count(F.lit(1)).alias("rows"))
+    cleaned.write.mode("overwrite").parquet(path)
     rows = int(obs.get["rows"])
     spark.createDataFrame(
         [(SALES_BATCHES, batch, rows, datetime.now())], BATCH_LOG_SCHEMA

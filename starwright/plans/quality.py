@@ -102,7 +102,7 @@ def string_width_check(tables: dict[str, DataFrame], limit: int = MAX_TEXT_LENGT
 
 def assert_text_widths(tables: dict[str, DataFrame], limit: int = MAX_TEXT_LENGTH) -> None:
     """Strict load check: raise when any text value is longer than the limit."""
-    bad = string_width_check(tables, limit).where(F.col("long_values") > 0).limit(20).collect()
+    bad = string_width_check(tables, limit).where(F.col("long_values") > 0).collect()
     if bad:
         listed = ", ".join(f"{r.table_name}.{r.column_name} ({r.long_values})" for r in bad)
         raise ValueError(f"text longer than {limit} characters in {listed}")

@@ -19,6 +19,7 @@ from starwright.operators.history import next_in_order
 from starwright.operators.joins import lookup_join
 from starwright.operators.keys import ntile_from_rank, number_rows
 from starwright.operators.ranking import rank_within
+from starwright.session import checkpoint_root
 
 
 def _day(as_of: date | datetime) -> date:
@@ -365,17 +366,25 @@ def monthly_sales_forecast(wide: DataFrame, horizon: int = 3) -> DataFrame:
     """Next months' sales per category from a least-squares trend over its
     monthly history.
 
-    Monthly totals are aggregated first (one row per category and month), the
-    trend is fitted with the ``regr_*`` aggregates per category, and each
-    category gets ``horizon`` forecast months after its last observed month.
+    Monthly totals are aggregated first (one row per category and month). From a
+    category's first month to the last month of all sales, months without sales
+    count as 0. The trend is fitted with the ``regr_*`` aggregates per category,
+    and every category gets the same ``horizon`` months after that last month.
     Negative trend values are floored at 0.
     """
+    checkpoint_root(wide.sparkSession)
     monthly = (
         wide.where(F.col("order_date").isNotNull())
         .groupBy("category", month_start("order_date").alias("month"))
         .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("double").alias("sales"))
-        .withColumn("t", F.months_between("month", F.lit(date(2000, 1, 1))).cast("double"))
+        .checkpoint()
     )
+    last = F.lit(monthly.agg(F.max("month")).first()[0]).cast("date")
+    idle = monthly.groupBy("category").agg(F.min("month").alias("first")).select(
+        "category", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"), F.lit(0.0).alias("sales")
+    )
+    monthly = monthly.unionByName(idle).groupBy("category", "month").agg(F.sum("sales").alias("sales"))
+    monthly = monthly.withColumn("t", F.months_between("month", F.lit(date(2000, 1, 1))).cast("double"))
     fit = monthly.groupBy("category").agg(
         F.regr_slope("sales", "t").alias("slope"),
         F.regr_intercept("sales", "t").alias("intercept"),

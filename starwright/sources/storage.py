@@ -3,20 +3,22 @@
 A table is replaced by writing the new contents into a fresh version folder
 and, only when that write succeeded, pointing the catalog name at it. A
 failed load therefore leaves the previous contents readable. Every attempt
-appends one row to an append-only audit table under the storage root; the
-latest successful row of each table is also how a new session finds the
-current version again (:meth:`Warehouse.attach`).
+appends one row to an append-only audit table under the storage root. A log of
+table versions beside it, written with every table, is how a later session
+finds all current tables again.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from starwright.schemas import ddl
@@ -26,6 +28,9 @@ AUDIT_SCHEMA = ddl(
     "error_class string, error_message string, started_at timestamp_ntz, duration_sec double, "
     "location string"
 )
+VERSION_SCHEMA = ddl(
+    "layer string, table_name string, location string, partition_by string, written_at timestamp_ntz"
+)
 
 SUCCEEDED = "succeeded"
 FAILED = "failed"
@@ -34,7 +39,7 @@ FAILED = "failed"
 @dataclass
 class LoadResult:
     layer: str
-    table_name: str
+    table_name: str | None
     rows_written: int | None
     status: str
     error_class: str | None
@@ -64,7 +69,7 @@ class Warehouse:
         self.prefix = prefix
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.audit_path = f"{self.root}/_audit"
-        self.locations: dict[tuple[str, str], str] = {}
+        self.versions_path = f"{self.root}/_versions"
         self._pending: list[tuple] | None = None
 
     # -- names -----------------------------------------------------------
@@ -78,56 +83,79 @@ class Warehouse:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace(layer)}`")
 
     # -- reading ---------------------------------------------------------
+    @cached_property
+    def versions(self) -> dict[tuple[str, str], tuple[str, list[str]]]:
+        """Location and partition columns of every table's current version, found
+        in the version log when the warehouse is first used."""
+        try:
+            log = self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        latest = log.groupBy("layer", "table_name").agg(
+            F.max_by(F.struct("location", "partition_by"), "written_at").alias("v")
+        )
+        return {(r["layer"], r["table_name"]): (r["v"][0], (r["v"][1] or "").split()) for r in latest.collect()}
+
     def table(self, layer: str, table: str) -> DataFrame:
         """The current version of one of this warehouse's tables.
 
-        Read from the version this warehouse wrote or attached, so two
-        warehouses in one session never see each other's tables even though
-        both publish under the same catalog names.
+        Read from this storage root, so two warehouses in one session never see
+        each other's tables even though both publish under the same catalog names.
         """
-        location = self.locations.get((layer, table))
-        if location is None:
-            raise KeyError(f"{layer}.{table} has not been written to or attached from {self.root}")
-        return self.spark.read.parquet(location)
+        if not self.exists(layer, table):
+            raise KeyError(f"{layer}.{table} has not been written to {self.root}")
+        return self.spark.read.parquet(self.versions[(layer, table)][0])
 
     def exists(self, layer: str, table: str) -> bool:
-        return (layer, table) in self.locations
+        return (layer, table) in self.versions
 
     # -- writing ---------------------------------------------------------
-    def _point(self, layer: str, table: str, location: str, partition_by: list[str] | None) -> None:
+    def _record_version(self, layer: str, table: str, location: str, partition_by: list[str]) -> None:
+        known = self.versions
+        row = (layer, table, location, " ".join(partition_by), datetime.now())
+        self.spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
+        known[(layer, table)] = (location, partition_by)
+
+    def _point(self, layer: str, table: str, location: str, partition_by: list[str]) -> None:
         self.create_layer(layer)
         full = self.name(layer, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
         self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
         if partition_by:
             self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-        self.locations[(layer, table)] = location
 
     def replace(
         self,
         layer: str,
         table: str,
-        df: DataFrame,
+        df: DataFrame | Callable[[], DataFrame],
         *,
         partition_by: list[str] | None = None,
         audit: bool = True,
     ) -> LoadResult:
-        """Replace a table in full; on error record it, keep the old contents and raise."""
+        """Replace a table in full; on error record it, keep the old contents and raise.
+
+        A function instead of a frame is called here, so that errors while the
+        frame is built are recorded too. ``audit=False`` leaves out successes only.
+        """
         started = datetime.now()
         clock = time.monotonic()
         location = f"{self.root}/{layer}/{table}/v-{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         observation = Observation(f"rows-{uuid.uuid4().hex[:8]}")
         try:
+            df = df() if callable(df) else df
             writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(location)
             rows = int(observation.get["rows"])
-            self._point(layer, table, location, partition_by)
+            self._record_version(layer, table, location, partition_by or [])
+            self._point(layer, table, location, partition_by or [])
         except Exception as exc:
             result = LoadResult(layer, table, None, FAILED, error_class_of(exc), None)
-            if audit:
-                self._audit(result, str(exc), started, time.monotonic() - clock)
+            self._audit(result, str(exc), started, time.monotonic() - clock)
             raise
         result = LoadResult(layer, table, rows, SUCCEEDED, None, location)
         if audit:
@@ -135,18 +163,21 @@ class Warehouse:
         return result
 
     @contextmanager
-    def audit_batch(self):
-        """Collect the audit rows of several loads and append them in one write
-        when the block ends, whether it ends normally or by an error."""
-        outer = self._pending is not None
-        if not outer:
-            self._pending = []
+    def layer_load(self, layer: str):
+        """Collect the audit rows of a layer's loads and append them in one write
+        when the block ends, normally or by an error. One more row, without a table
+        name, records the layer as a whole."""
+        started, clock = datetime.now(), time.monotonic()
+        result, message, self._pending = LoadResult(layer, None, None, SUCCEEDED, None, None), None, []
         try:
             yield self
+        except Exception as exc:
+            result, message = LoadResult(layer, None, None, FAILED, error_class_of(exc), None), str(exc)
+            raise
         finally:
-            if not outer:
-                rows, self._pending = self._pending, None
-                self._append_audit(rows)
+            self._audit(result, message, started, time.monotonic() - clock)
+            rows, self._pending = self._pending, None
+            self._append_audit(rows)
 
     def _append_audit(self, rows: list[tuple]) -> None:
         if rows:
@@ -188,16 +219,9 @@ class Warehouse:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
 
     def attach(self) -> None:
-        """Re-register every table at its latest successfully written version."""
-        latest = (
-            self.audit()
-            .where(F.col("status") == SUCCEEDED)
-            .groupBy("layer", "table_name")
-            .agg(F.max_by("location", "started_at").alias("location"))
-            .collect()
-        )
-        for row in latest:
-            self._point(row["layer"], row["table_name"], row["location"], None)
+        """Register every current table under its catalog name in this session."""
+        for (layer, table), (location, partition_by) in self.versions.items():
+            self._point(layer, table, location, partition_by)
 
 
 def publish_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 against exact or brute-force versions computed here."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from starwright import jobs
+from starwright.plans.reports import monthly_sales_forecast
 
 
 def test_approx_distinct_customers_within_bound(spark, data_root):
@@ -55,6 +57,7 @@ def test_forecast_matches_least_squares(spark, data_root):
     got = jobs.monthly_sales_forecast(spark, src).toPandas()
     for category, group in wide.groupby(wide.category.fillna("<no category>"), dropna=False):
         monthly = group.groupby("month").sales_amount.sum(min_count=1).fillna(0)
+        monthly = monthly.reindex(pd.date_range(monthly.index.min(), wide.month.max(), freq="MS"), fill_value=0)
         t = np.array([(m.year - 2000) * 12 + (m.month - 1) for m in monthly.index], dtype=float)
         y = monthly.to_numpy(dtype=float)
         cat = None if category == "<no category>" else category
@@ -67,3 +70,12 @@ def test_forecast_matches_least_squares(spark, data_root):
                 m = last + pd.DateOffset(months=step)
                 expected = max(intercept + slope * ((m.year - 2000) * 12 + (m.month - 1)), 0.0)
                 assert abs(row.forecast_sales - round(expected, 2)) <= 0.01 + 1e-6 * abs(expected)
+
+
+def test_forecast_of_a_category_that_stopped_selling(spark):
+    rows = [("old", date(2024, 1, 5), 30), ("new", date(2024, 3, 1), 7), (None, date(2024, 2, 1), 5), ("old", None, 9)]
+    got = {(r.category, r.forecast_month): r for r in monthly_sales_forecast(spark.createDataFrame(rows, "category string, order_date date, sales_amount int")).collect()}
+    assert {k[1] for k in got} == {date(2024, 4, 1), date(2024, 5, 1), date(2024, 6, 1)} and len(got) == 9
+    # 30, 0, 0 falls by 15 a month.
+    assert got["old", date(2024, 4, 1)].forecast_sales == 0 and got["old", date(2024, 4, 1)].history_months == 3
+    assert got["new", date(2024, 6, 1)].forecast_sales == 7

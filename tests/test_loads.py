@@ -156,7 +156,9 @@ def test_sales_batch_reload(spark, scratch):
     for batch in ["2022", "2023", "other", "2022"]:
         merges.load_sales_batch(wh, df.where(F.col("b") == batch).drop("b"), batch, AS_OF)
     assert sorted(r.sls_ord_num for r in merges.loaded_sales(wh).collect()) == ["SO1", "SO2", "SO3"]
-    assert merges.batch_log(wh).count() == 4
+    merges.load_sales_batch(wh, df.limit(0).drop("b"), "2023", AS_OF)
+    assert sorted(r.sls_ord_num for r in merges.loaded_sales(wh).collect()) == ["SO1", "SO3"]
+    assert merges.batch_log(wh).count() == 5
 
 
 def test_warehouses_in_one_session_stay_apart(spark, scratch):
@@ -168,3 +170,23 @@ def test_warehouses_in_one_session_stay_apart(spark, scratch):
     assert not second.exists("silver", merges.CUSTOMER_RECORDS)
     merged = merges.merge_customers(second, df.where(F.col("cst_id") == 2), AS_OF)
     assert [r.cst_id for r in merged.collect()] == [2]
+
+
+def test_warehouse_survives_a_restart(spark, scratch):
+    rows = [(i, f"K{i}", "a", "x", "S", "F", date(2020, 1, 1)) for i in (1, 2)]
+    for row in rows:  # each extract is merged by a warehouse that was opened anew
+        merges.merge_customers(Warehouse(spark, scratch, prefix="t_restart_"), spark.createDataFrame([row], BRONZE["crm_cust_info"]), AS_OF)
+    Warehouse(spark, scratch, prefix="t_restart_").replace("gold", "parts", spark.range(5).withColumn("p", F.col("id") % 2), partition_by=["p"], audit=False)
+    later = Warehouse(spark, scratch, prefix="t_later_")
+    assert sorted(r.cst_id for r in later.table("silver", "crm_cust_info").collect()) == [1, 2]
+    later.attach()
+    assert spark.table("t_later_gold.parts").count() == 5
+
+
+def test_failures_before_the_write_are_recorded(spark, scratch):
+    wide = spark.createDataFrame([(None, "K" * 51, "a", "x", "S", "F", None)], BRONZE["crm_cust_info"])
+    wh = Warehouse(spark, scratch, prefix="t_early_")
+    with pytest.raises(Exception):
+        loads.load_silver(wh, AS_OF, strict_widths={"crm_cust_info"}, source=lambda table: wide)
+    assert [(r.table_name, r.status) for r in loads.run_audit(wh).collect()] == [("crm_cust_info", FAILED)]
+    assert wh.audit().where("table_name is null and layer = 'silver' and duration_sec >= 0").count() == 1
