@@ -31,7 +31,7 @@ def star(spark: SparkSession, source_dir: str) -> Star:
 def warehouse(spark: SparkSession, label: str) -> Warehouse:
     """A fresh warehouse under the session's shared checkpoint folder."""
     configure(spark)
-    return Warehouse(spark, scratch_path(spark, f"warehouse-{label}"))
+    return Warehouse(spark, scratch_path(spark, f"warehouse-{label}"), is_new=True)
 
 
 def extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:

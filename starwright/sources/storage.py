@@ -60,16 +60,19 @@ class Warehouse:
 
     Catalog names are ``<layer>.<table>`` in the session catalog, optionally
     with a ``prefix`` on the namespace so that several warehouses can share
-    one session.
+    one session. ``is_new`` says that nothing is stored under ``root`` yet, which
+    saves looking for tables there.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, prefix: str = "", run_id: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, *, prefix: str = "", run_id: str | None = None, is_new: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.audit_path = f"{self.root}/_audit"
         self.versions_path = f"{self.root}/_versions"
+        if is_new:
+            self.versions = {}
         self._pending: list[tuple] | None = None
 
     # -- names -----------------------------------------------------------
