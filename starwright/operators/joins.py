@@ -64,6 +64,7 @@ def lookup_join(
     right_columns: Sequence[str] | None = None,
     condition: Column | None = None,
     size_bound: DataFrame | None = None,
+    most_rows: int | None = None,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
@@ -77,7 +78,8 @@ def lookup_join(
     names of either side. ``size_bound`` is a frame known to have at least as
     many rows as ``right`` (say, the dimension an aggregate of ``right`` is
     keyed by); its cheap count then decides the broadcast, so an expensive
-    ``right`` is not computed once just to be counted. Several matches
+    ``right`` is not computed once just to be counted. ``most_rows`` is such a
+    bound where the caller already knows it; nothing is counted then. Several matches
     multiply a row, no match (and a NULL key) leaves NULLs.
     """
     cols = list(right_columns) if right_columns is not None else list(right.columns)
@@ -88,7 +90,9 @@ def lookup_join(
     if condition is not None:
         on = on & condition
 
-    if has_at_most(size_bound if size_bound is not None else r, max_broadcast_rows):
+    if most_rows is None:
+        most_rows = (size_bound if size_bound is not None else r).count()
+    if most_rows <= max_broadcast_rows:
         return l.join(F.broadcast(r), on, "left").select(*out_cols)
 
     hot = hot_keys(l.select(_LK), _LK, max_hot_keys, hot_key_rows)
