@@ -58,7 +58,7 @@ def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return mix((total[length:] - total[:n]) * powers(_INVERSE, n))
 
 
-def slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Split a text column into runs of rows of about ``size`` bytes:
     first row, their bytes, and where each row's text starts (NULL is empty)."""
     texts = texts.cast(pa.large_string()).fill_null("")
