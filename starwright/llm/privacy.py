@@ -4,8 +4,11 @@ Addresses, network addresses, card and phone numbers are found by their form;
 each distinct value is a protected entity. Other terms can give an entity away:
 how much is estimated from the corpus as the pointwise mutual information of
 term and entity over the entity's own information content, both counted in
-documents. At 1 the term occurs only with the entity. Terms above one threshold
-are generalised, above a second one removed, wherever they occur.
+different texts. At 1 the term is sure to come with the entity. The estimate is
+smoothed: a term that only occurs beside an address found in one document is
+generalised, and the more documents confirm such a link, the nearer it comes to 1.
+Terms above one threshold are generalised, above a second one removed, wherever
+they occur.
 """
 
 from __future__ import annotations
@@ -15,8 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.expressions import broadcast_if_small, using, words
-from starwright.session import checkpoint_root
+from starwright.llm.expressions import broadcast_if_small, using
+from starwright.session import scratch_path
 
 #: What each kind looks like. A run of characters is tried from its start only
 #: (or from the end of the match before), so long runs take linear time.
@@ -28,6 +31,8 @@ PATTERNS = {
 }
 #: A text without these has no match.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+#: What terms consist of; quotes, brackets and other marks part them.
+_LETTERS = r"\p{L}\p{M}\p{N}"
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
 
@@ -81,34 +86,51 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def revealing_terms(docs: DataFrame, disclosure: float, contexts: int, reach: int) -> DataFrame:
-    """``term, disclosure``: terms near an entity that mostly occur with it.
+def _apart(text: Column, found: Column) -> Column:
+    """``text`` with spaces in place of the identifiers, so that other terms keep their places."""
 
-    ``docs`` has ``text`` and ``found``. A term must stand near the entity in
-    ``contexts`` different surroundings of ``reach`` characters each way, so copies
-    of one text are no evidence.
+    def step(state: Column, x: Column) -> Column:
+        end = F.greatest(state["at"], x["end"])
+        between = F.substring(text, state["at"] + 1, F.greatest(x["start"] - state["at"], F.lit(0)))
+        return F.struct(end.alias("at"), F.concat(state["out"], between, F.repeat(F.lit(" "), end - F.greatest(state["at"], x["start"]))).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = F.aggregate(found, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(found) > 0, rest).otherwise(text)
+
+
+def _with_terms(docs: DataFrame, *columns: str) -> DataFrame:
+    """One row for every different term of a document, as the term's hash."""
+    terms = F.array_distinct(F.split(_apart(F.col("text"), F.col("found")), f"[^{_LETTERS}]+"))
+    return docs.select(*columns, F.explode(terms).alias("term")).where("term <> ''").withColumn("term", F.xxhash64("term"))
+
+
+def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
+    """``term, disclosure``: hashes of the terms that give an entity away.
+
+    ``docs`` has ``row, print, text, found`` and is stored; ``print`` is equal for
+    copies of a text, which count as one document.
     """
+    copies = docs.groupBy("print").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).where("n > 1").select("print", "first").checkpoint()
+    docs = docs.join(broadcast_if_small(copies), "print", "left").where("first is null or first = row")
     total = docs.count()
-    near = docs.where("size(found) > 0").select("row", "text", F.explode("found").alias("e")).select(
-        "row", F.col("e.value").alias("entity"),
-        F.concat_ws(" ", F.substring("text", F.greatest(F.col("e.start") - reach, F.lit(0)) + 1, F.least(F.col("e.start"), F.lit(reach))), F.substring("text", F.col("e.end") + 1, F.lit(reach))).alias("context"))
-    terms = near.select("row", "entity", F.xxhash64("context").alias("context"), F.explode(F.array_distinct(words(F.col("context")))).alias("term"))
-    terms = terms.where(F.col("term").rlike(r"^\p{L}{4,}"))
-    together = terms.groupBy("entity", "term", "context").agg(F.count_distinct("row").alias("n")).groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("contexts"))
-    entities = near.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    candidates = together.where(F.col("contexts") >= contexts).join(entities, "entity").checkpoint()
-    if candidates.isEmpty():
-        return candidates.select("term", F.lit(0.0).alias("disclosure")).limit(0)
-    wanted = broadcast_if_small(candidates.select("term").distinct())
-    # Counted before the join: a common word near an entity then costs one row for each task.
-    spread = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).join(wanted, "term")
-    information = F.log2(total / F.col("with_entity"))
-    mutual = F.log2(F.col("both") * F.lit(float(total)) / (F.col("with_entity") * F.col("with_term")))
-    share = F.when(information > 0, mutual / information)
-    return candidates.join(spread, "term").groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= disclosure)
-
-
-def sanitise(docs: DataFrame, generalise: float = 0.95, remove: float = 0.999, contexts: int = 3, reach: int = 60) -> DataFrame:
+    holders = docs.where("size(found) > 0")
+    mentions = holders.select("row", F.explode(F.array_distinct(F.col("found.value"))).alias("entity")).checkpoint()
+    # Entities of the same documents disclose alike, and so do all entities of one document.
+    places = F.when(F.count(F.lit(1)) > 1, F.bit_xor(F.xxhash64("row"))).otherwise(0)
+    entities = mentions.groupBy("entity").agg(F.struct(F.count(F.lit(1)).alias("with_entity"), places.alias("places")).alias("e")).checkpoint()
+    held = mentions.join(broadcast_if_small(entities), "entity").groupBy("row").agg(F.collect_set("e").alias("held")).checkpoint()
+    pairs = _with_terms(holders.join(broadcast_if_small(held), "row").withColumn("e", F.explode("held")), "e")
+    together = pairs.groupBy("term", "e").agg(F.count(F.lit(1)).alias("n")).groupBy("term", "e.with_entity").agg(F.max(F.least("n", "e.with_entity")).alias("both"))
+    spread = _with_terms(docs).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    # One more document, with the entity as often as any other, tempers what few documents tell.
+    share = F.col("with_entity") / F.lit(float(total))
+    expected = (F.col("both") + share) / (F.col("with_term") + 1)
+    disclosed = F.when(share < 1, 1 - F.log2(expected) / F.log2(share))
+    return together.join(spread, "term").groupBy("term").agg(F.max(disclosed).alias("disclosure")).where(F.col("disclosure") >= disclosure)
+
+
+def sanitise(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95) -> DataFrame:
     """``doc_id, spans, sanitised`` for every document.
 
     ``spans`` lists what was found as ``start, kind, end, value``: kinds 0 to 3 are
@@ -117,21 +139,22 @@ def sanitise(docs: DataFrame, generalise: float = 0.95, remove: float = 0.999, c
     generalised terms ``[term]``. NULL texts count as empty. Repeated rows are
     treated alike; other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    path = scratch_path(spark, "identifiers")
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
-    found = found.withColumn("found", identifiers(F.col("text")))
-    terms = revealing_terms(found, generalise, contexts, reach).checkpoint()
-    if not terms.isEmpty():
-        # Few documents hold such terms; each gets one pattern of its own terms.
-        held = docs.select("doc_id", F.explode(F.array_distinct(words(F.coalesce("text", F.lit(""))))).alias("term")).join(broadcast_if_small(terms), "term")
-        quoted = F.concat(F.lit(r"\Q"), F.col("term"), F.lit(r"\E"))
-        level = lambda low, name: F.array_join(F.collect_set(F.when((F.col("disclosure") >= remove) == low, quoted)), "|").alias(name)
-        held = held.groupBy("doc_id").agg(level(False, "softer"), level(True, "harder")).checkpoint()
-        found = found.join(broadcast_if_small(held), "doc_id", "left")
-        for name, kind in (("softer", 4), ("harder", 5)):
-            whole = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.col(name), F.lit(r")(?![^\x20\x09-\x0D])"))
-            found = found.withColumn("found", F.concat("found", F.when(F.length(name) > 0, spans(F.col("text"), whole, lambda x: F.lit(True), kind)).otherwise(_no_spans())))
-        found = found.withColumn("found", F.array_sort("found"))
+    found.withColumn("found", identifiers(F.col("text"))).withColumn("print", F.xxhash64("text")).write.option("compression", "zstd").parquet(path)
+    found = spark.read.parquet(path)
+    terms = revealing_terms(found, generalise).select("term", (F.col("disclosure") >= remove).alias("harder")).checkpoint()
+    # A term is a number here and takes a third of what the limit counts for it.
+    held = _with_terms(found, "row").join(broadcast_if_small(terms, 48 << 20), "term")
+    level = lambda chosen, name: F.collect_list(F.when(chosen, F.col("term"))).alias(name)
+    held = held.groupBy("row").agg(level(~F.col("harder"), "softer"), level(F.col("harder"), "harder")).checkpoint()
+    # Nearly as many rows as documents: dealt out by row, and hashed so that texts need no sorting.
+    found = found.join(held.hint("shuffle_hash"), "row", "left")
+    listed = lambda name: lambda x: F.array_contains(name, F.xxhash64(x))
+    rest = _apart(F.col("text"), F.col("found"))
+    marked = [F.when(F.size(name) > 0, spans(rest, F.lit(f"[{_LETTERS}]++"), listed(name), kind)).otherwise(_no_spans()) for name, kind in (("softer", 4), ("harder", 5))]
+    found = found.withColumn("found", F.array_sort(F.concat("found", *marked)))
     return found.select("doc_id", F.col("found").alias("spans"), _redacted(F.col("text"), F.col("found")).alias("sanitised"))
 
 

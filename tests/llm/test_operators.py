@@ -117,6 +117,16 @@ def test_terms_that_give_an_entity_away(spark):
     assert not any(got[i].spans for i in range(10, 60))
 
 
+def test_terms_of_rare_entities(spark):
+    # Made-up: names of addresses found in one or two documents, short, in quotes or far off, and copies of a text.
+    far = words(1, 40)
+    rows = [(1, f'"Bo" {far} bo@example.com {far}'), (2, f"(Quillfeather) {far} q@example.com"), (3, f"{words(2, 40)} q@example.com, Quillfeather")]
+    rows += [(i, f"{far} {words(i, 20)}") for i in range(10, 200)] + [(i, f"{far} copied") for i in range(200, 300)]
+    got = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].sanitised == f'"[term]" {far} [email] {far}' and got[2].sanitised == f"([term]) {far} [email]"
+    assert got[3].sanitised.endswith(" [email], [term]") and got[200].sanitised == f"{far} copied"
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some with control strings and escapes.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant"), (1, 1, "assistant", "<\\|x|> <|"), (1, 2, "assistant", None), (2, 0, None, "a\nb"), (2, None, "a\nb", "")]
