@@ -12,9 +12,9 @@
    left gives one edge per tile and set, and connected components of these edges
    are candidate groups.
 3. Inside a candidate group, bitmap signatures bound the overlap from above by
-   counting bits, and the pairs that pass are decided exactly by intersecting
-   the sorted arrays. Documents already linked through others are not compared
-   again. Equal sets are one entry from the start.
+   counting bits, and all pairs that pass are decided exactly by their common
+   elements. Equal sets are one entry from the start, which counts as often as
+   there are documents with it.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from starwright.session import checkpoint_root, scratch_path
 
 BAND = 1.5
 BITS = 1024
+BLOCK = 256
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -84,62 +85,117 @@ def bitmap(grams: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set on the left has in common with each on the right."""
+    common = np.zeros((len(left), len(right)), np.int64)
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+
+    def members(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        at = np.searchsorted(shared, flat)
+        found = np.flatnonzero(shared[np.minimum(at, len(shared) - 1)] == flat)
+        found = found[np.argsort(at[found], kind="stable")]
+        return at[found], owner[found]
+
+    if len(shared):
+        sides = [(*members(left), len(left)), (*members(right), len(right))]
+        for start in range(0, len(shared), 4096):
+            has = []
+            for at, owner, n in sides:
+                a, b = np.searchsorted(at, [start, start + 4096])
+                has.append(np.zeros((n, 4096), np.float32))
+                has[-1][owner[a:b], at[a:b] - start] = 1
+            common += (has[0] @ has[1].T).astype(np.int64)
+    return common
+
+
 class Group:
-    """Links among the sets of one candidate group, added one by one."""
+    """All links among the sets of one candidate group, decided block against block."""
 
     def __init__(self, percent: int):
         self.percent = percent
         self.sets: list[np.ndarray] = []
         self.parent: list[int] = []
+        self.nodes: list[int] = []
         self.ids: list[int] = []
-        self.maps = np.zeros((16, BITS // 64), np.uint64)
-        self.sizes = np.zeros(16, np.int64)
+        self.rows: list[int] = []
+        self.blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
 
     def root(self, i: int) -> int:
         while self.parent[i] != i:
             self.parent[i] = i = self.parent[self.parent[i]]
         return i
 
-    def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * common >= self.percent * (len(a) + len(b) - common)
-
-    def add(self, doc_id: int, grams: np.ndarray) -> None:
-        n, here = len(self.sets), bitmap(grams)
-        if n == len(self.sizes):
-            self.maps = np.concatenate([self.maps, np.zeros_like(self.maps)])
-            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-        size = self.sizes[:n] + len(grams)
-        apart = np.bitwise_count(self.maps[:n] ^ here).sum(axis=1, dtype=np.int64)
-        most = np.minimum((size - apart) // 2, np.minimum(self.sizes[:n], len(grams)))
-        self.parent.append(n)
-        # Most promising first: one link settles a whole class of linked sets.
-        possible = np.flatnonzero(100 * most >= self.percent * (size - most))
-        for i in possible[np.argsort(apart[possible], kind="stable")]:
-            top = self.root(int(i))
-            if top != self.root(n) and self.similar(self.sets[i], grams):
-                self.parent[max(top, self.root(n))] = min(top, self.root(n))
-        self.ids.append(doc_id)
+    def add(self, node: int, doc_id: int, rows: int, grams: np.ndarray) -> None:
+        """A set that ``rows`` documents have, ``doc_id`` being the smallest."""
+        self.parent.append(len(self.sets))
         self.sets.append(grams)
-        self.maps[n], self.sizes[n] = here, len(grams)
-
-    def components(self) -> tuple[list[int], list[int]]:
+        self.nodes.append(node)
+        self.ids.append(doc_id)
+        self.rows.append(rows)
+        if len(self.sets) % BLOCK == 0:
+            self.settle()
+
+    def settle(self) -> None:
+        """Compare the sets of the last block with each other and all before."""
+        first = len(self.blocks) * BLOCK
+        last = self.sets[first:]
+        if last:
+            rows = np.array(self.rows[first:], np.int64)
+            self.blocks.append((np.stack([bitmap(x) for x in last]), np.array([len(x) for x in last]), rows, rows - 1))
+            for i in range(len(self.blocks)):
+                self.compare(i, len(self.blocks) - 1)
+
+    def compare(self, one: int, other: int) -> None:
+        (maps, sizes, rows, links), (maps2, sizes2, rows2, links2) = self.blocks[one], self.blocks[other]
+        size = sizes[:, None] + sizes2
+        apart = np.bitwise_count(maps[:, None] ^ maps2).sum(axis=2, dtype=np.int64)
+        most = np.minimum((size - apart) // 2, np.minimum(sizes[:, None], sizes2))
+        linked = 100 * most >= self.percent * (size - most)
+        if one == other:
+            linked = np.triu(linked, 1)
+        left, right = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        if not len(left):
+            return
+        sets, sets2 = self.sets[one * BLOCK :], self.sets[other * BLOCK :]
+        pairs = np.argwhere(linked)
+        if len(pairs) <= len(left) + len(right):
+            common = np.zeros_like(size)
+            for i, j in pairs:
+                common[i, j] = len(np.intersect1d(sets[i], sets2[j], assume_unique=True))
+        else:
+            common = np.zeros_like(size)
+            common[np.ix_(left, right)] = overlaps([sets[i] for i in left], [sets2[j] for j in right])
+        linked &= 100 * common >= self.percent * (size - common)
+        links += linked @ rows2
+        links2 += rows @ linked
+        roots = np.array([self.root(other * BLOCK + j) for j in range(len(sizes2))])
+        for i in np.flatnonzero(linked.any(axis=1)):
+            for top in np.unique(roots[linked[i]]):
+                a, b = self.root(one * BLOCK + int(i)), self.root(int(top))
+                self.parent[max(a, b)] = min(a, b)
+
+    def result(self) -> tuple[list[int], list[int], np.ndarray]:
+        """Every set's node, the smallest document linked to it over any others, and its number of links."""
+        if len(self.blocks) * BLOCK < len(self.sets):
+            self.settle()
         least: dict[int, int] = {}
         roots = [self.root(i) for i in range(len(self.ids))]
         for top, doc_id in zip(roots, self.ids):
             least[top] = min(doc_id, least.get(top, doc_id))
-        return self.ids, [least[x] for x in roots]
+        return self.nodes, [least[x] for x in roots], np.concatenate([x[3] for x in self.blocks])
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every document.
+    """``doc_id, n_shingles, component_id, n_links`` for every document.
 
     Two documents link when their sets of ``words``-word n-grams (A-Z taken as
     a-z) have a Jaccard similarity of at least ``percent`` / 100; a component is
-    named by its smallest ``doc_id``. Documents without words link with nothing.
+    named by its smallest ``doc_id``. ``n_links`` is the number of other documents
+    that a document links with itself. Documents without words link with nothing.
     NULL texts count as empty. Rows with a NULL ``doc_id`` link with nothing and
-    have a NULL component. A row delivered twice comes back twice. Other columns
-    are ignored; no rows give no rows.
+    have a NULL component. A row delivered twice comes back and
+    counts twice. Other columns are ignored; no rows give no rows.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -199,27 +255,36 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = connected_components(edges)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, group = None, Group(percent)
-        names = ["first_id", "component_id"]
+        current, group, before = None, Group(percent), None
+
+        def out() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in group.result()], ["node", "component_id", "n_links"])
+
         for batch in batches:
-            found = np.asarray(batch["component"])
+            found, nodes, ids, rows = (batch[name].to_pylist() for name in ("component", "node", "doc_id", "rows"))
             for i, grams in enumerate(shingle_sets(batch["text"], words)):
                 if found[i] != current:
                     if group.ids:
-                        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in group.components()], names)
+                        yield out()
                     current, group = found[i], Group(percent)
-                group.add(batch["doc_id"][i].as_py(), grams)
+                # Rows with one doc_id can have different texts, or the same text again.
+                if nodes[i] != before and len(grams) and int(set_key(grams).view(np.int64)) == nodes[i]:
+                    group.add(nodes[i], ids[i], rows[i], grams)
+                    before = nodes[i]
         if group.ids:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in group.components()], names)
+            yield out()
 
     # One document stands for all that have its set.
-    firsts = sizes.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    members = firsts.join(groups, "node").select(F.col("first_id").alias("doc_id"), "component")
-    members = named.join(members, "doc_id").select("component", "doc_id", "text")
-    linked = by_key(members, "component", "doc_id").mapInArrow(link, "first_id long, component_id long").groupBy("first_id").agg(F.min("component_id").alias("component_id"))
-    classes = firsts.join(linked, "first_id", "left").select("node", F.coalesce("component_id", "first_id").alias("component_id"))
+    firsts = sizes.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("rows"))
+    members = firsts.join(groups, "node").select(F.col("first_id").alias("doc_id"), "component", "node", "rows")
+    members = named.join(members, "doc_id").select("component", "doc_id", "node", "rows", "text")
+    linked = by_key(members, "component", "doc_id", "node").mapInArrow(link, "node long, component_id long, n_links long")
+    classes = firsts.join(linked, "node", "left").select(
+        "node", F.coalesce("component_id", "first_id").alias("component_id"), F.coalesce("n_links", F.col("rows") - 1).alias("n_links"))
+    named_row = F.col("doc_id").isNotNull()
     return sizes.join(classes, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(named_row, F.coalesce("component_id", "doc_id")).alias("component_id"),
+        F.when(named_row, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -77,6 +77,19 @@ def test_near_duplicates(docs):
     assert [got[i].n_shingles for i in (4, 5, 6, 7, 11)] == [0, 0, 0, 1, 1]
 
 
+def test_every_link_counts(spark):
+    rng, base, rows = random.Random(7), words(1, 40).split(), []
+    for i in range(700):
+        own = list(base)
+        for k in rng.sample(range(40), rng.randrange(3)):
+            own[k] = rng.choice("xyz")
+        rows.append((i, " ".join(own)))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(36)} for _, t in rows]
+    expected = {i: sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(set(map(frozenset, sets))) > 256 and {r.doc_id: r.n_links for r in got} == expected
+
+
 def test_repeated_passages(docs, texts):
     seen, expected = set(), {}
     for i, text in texts.items():
