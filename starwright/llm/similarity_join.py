@@ -6,8 +6,8 @@
    cut into more parts than two similar sets can have differing elements, so
    at least one part of two similar sets is identical. Documents meet in the
    tile of each (band, part, content of the part).
-2. Similar sets share not one tile but at least their number of parts less the
-   elements that may differ. Sets that share fewer tiles with any others are out:
+2. Similar sets share not one tile but at least their number of filled parts less
+   the elements that may differ. Sets that share fewer tiles with any others are out:
    text that many documents have in common makes no candidates by itself. What is
    left gives one edge per tile and set, and connected components of these edges
    are candidate groups.
@@ -73,8 +73,10 @@ def tile_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         content = total[cuts[1:]] - total[cuts[:-1]]
         found = mix(content + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
         # Empty parts tell nothing and are only needed where too few are filled.
-        keys.append(found[filled] if filled.sum() > differing else found)
-        bands.append(np.full(len(keys[-1]), (band << 40) + len(keys[-1]) - differing))
+        # A similar set may leave its own empty parts out, so one shared tile has to do there.
+        enough = int(filled.sum()) - differing
+        keys.append(found[filled] if enough > 0 else found)
+        bands.append(np.full(len(keys[-1]), (band << 40) + max(enough, 1)))
         band -= 1
     return np.concatenate(keys), np.concatenate(bands)
 

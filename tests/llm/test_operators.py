@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from starwright.llm.privacy import sanitise
 from starwright.llm.quality import quality_scores, train_quality
 from starwright.llm.repeated_passages import remove_repeated_passages
 from starwright.llm.sharding import communication_matrix, shard_rows
-from starwright.llm.similarity_join import near_duplicates
+from starwright.llm.similarity_join import near_duplicates, shingle_sets, tile_keys
 from starwright.llm.toxicity import segments, toxicity_scores, train_toxicity
 
 # "print" and "found" clash with columns the operators use themselves.
@@ -77,6 +78,17 @@ def test_near_duplicates(docs):
     assert [got[i].n_shingles for i in (4, 5, 6, 7, 11)] == [0, 0, 0, 1, 1]
 
 
+def test_short_similar_texts_share_enough_tiles():
+    for seed in range(2000):
+        text = words(seed, 9)
+        tiles = []
+        for grams in shingle_sets(pa.array([text, text.rsplit(" ", 1)[0]]), 4):
+            keys, bands = tile_keys(grams, 80)
+            tiles.append(dict(zip(keys.tolist(), bands.tolist())))
+        shared = [(a >> 40, a % (1 << 40), tiles[1][key] % (1 << 40)) for key, a in tiles[0].items() if key in tiles[1]]
+        assert any(sum(x[0] == band for x in shared) >= max(a, b) for band, a, b in shared)
+
+
 def test_every_link_counts(spark):
     rng, base, rows = random.Random(7), words(1, 40).split(), []
     for i in range(700):
