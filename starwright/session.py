@@ -48,3 +48,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Folders that this application has made and may therefore remove.
+_MADE: set[str] = set()
+
+
+def made_folder(path: str) -> str:
+    """Note that this application is about to make the new folder ``path``."""
+    _MADE.add(path)
+    return path
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()), target
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make an empty folder, which Spark reads as a table without rows."""
+    files, target = _hadoop_path(spark, made_folder(path))
+    files.mkdirs(target)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder made by this application; any other path is left alone."""
+    if path not in _MADE:
+        return False
+    _MADE.discard(path)
+    files, target = _hadoop_path(spark, path)
+    return files.delete(target, True)

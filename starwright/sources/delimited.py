@@ -14,11 +14,13 @@ source has; no shuffle is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampNTZType
 
+from starwright.operators.joins import has_at_most
 from starwright.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_FILES
+from starwright.session import checkpoint_root
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_VALUE = "bad_value"
@@ -44,43 +46,67 @@ def _convert(raw: Column, dtype) -> tuple[Column, Column]:
     return value, value.isNull()
 
 
-def parse_fields(lines: DataFrame, table: str, keep: list[str]) -> DataFrame:
-    """Split and type the ``line`` column by ``table``'s bronze schema.
-
-    Returns ``keep`` columns, the typed columns and ``reason`` (NULL for a
-    well-formed line). Lines must already exclude headers and empty lines.
-    """
+def _typed_fields(fields: str, table: str) -> tuple[dict[str, Column], Column]:
+    """Typed columns of ``table`` from a column of split fields, and the first rule the line breaks."""
     schema = BRONZE[table]
-    width = len(schema.fields)
-    fields = F.split(F.col("line"), ",", -1)
-    staged = lines.select(*keep, "line", fields.alias("__fields"))
-    raws, typed, bad, long_ = [], [], [], []
+    typed = {}
+    any_bad = any_long = F.lit(False)
+    right_width = F.size(fields) == len(schema.fields)
     for i, field in enumerate(schema.fields):
-        raw = F.try_element_at(F.col("__fields"), F.lit(i + 1))
+        raw = F.try_element_at(F.col(fields), F.lit(i + 1))
         present = raw.isNotNull() & (raw != "")
         value, is_bad = _convert(raw, field.dataType)
-        typed.append(F.when(present, value).cast(field.dataType).alias(field.name))
-        bad.append(present & is_bad)
-        long_.append(F.coalesce(F.char_length(raw) > MAX_TEXT_LENGTH, F.lit(False)))
-        raws.append(raw)
-    any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
-    any_long = F.lit(False)
-    for b in long_:
-        any_long = any_long | b
+        typed[field.name] = F.when(right_width & present, value).cast(field.dataType)
+        any_bad = any_bad | (present & is_bad)
+        any_long = any_long | F.coalesce(F.char_length(raw) > MAX_TEXT_LENGTH, F.lit(False))
     reason = (
-        F.when(F.size("__fields") != width, F.lit(REASON_FIELD_COUNT))
+        F.when(~right_width, F.lit(REASON_FIELD_COUNT))
         .when(any_bad, F.lit(REASON_BAD_VALUE))
         .when(any_long, F.lit(REASON_TOO_LONG))
     )
-    well_formed = F.size("__fields") == width
-    return staged.select(
-        *keep,
-        "line",
-        *[F.when(well_formed, t).alias(f.name) for t, f in zip(typed, schema.fields)],
-        reason.alias("reason"),
+    return typed, reason
+
+
+def parse_fields(lines: DataFrame, table: str, keep: list[str]) -> DataFrame:
+    """Split and type the ``line`` column by ``table``'s bronze schema.
+
+    Returns ``keep`` columns, the typed columns and ``reason`` (NULL for a
+    well-formed line). Lines must already exclude headers and empty lines.
+    """
+    staged = lines.select(*keep, "line", F.split(F.col("line"), ",", -1).alias("__fields"))
+    typed, reason = _typed_fields("__fields", table)
+    return staged.select(*keep, "line", *[c.alias(name) for name, c in typed.items()], reason.alias("reason"))
+
+
+def parse_delivery(lines: DataFrame) -> DataFrame:
+    """The data lines of all six kinds of file, routed and parsed in one pass.
+
+    Returns ``line_id, file_path, line_no``, the columns of all six tables (NULL where
+    they belong to another one), the original ``line`` and ``reason`` of malformed
+    lines, and ``source_table`` and ``rejected``.
+    """
+    kind = F.coalesce(*[F.when(F.col("file_path").endswith(F.lit(end)), F.lit(t)) for t, end in SOURCE_FILES.items()])
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    staged = (
+        lines.where(F.col("line_no") != 1)
+        .select("line_id", "file_path", "line_no", "line", text.alias("__text"), kind.alias("source_table"))
+        .where((F.col("__text") != "") & F.col("source_table").isNotNull())
+        .withColumn("__fields", F.split("__text", ",", -1))
+    )
+    columns, reasons = {}, []
+    for table in SOURCE_FILES:
+        here = F.col("source_table") == table
+        typed, reason = _typed_fields("__fields", table)
+        reasons.append(F.when(here, reason))
+        for name, value in typed.items():
+            columns.setdefault(name, []).append(F.when(here, value))
+    judged = staged.select(
+        "line_id", "file_path", "line_no", "line", "source_table",
+        *[F.coalesce(*values).alias(name) for name, values in columns.items()],
+        F.coalesce(*reasons).alias("reason"),
     )
+    rejected = F.col("reason").isNotNull()
+    return judged.withColumn("line", F.when(rejected, F.col("line"))).withColumn("rejected", rejected)
 
 
 def data_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -126,39 +152,49 @@ def quarantine_from_lines(lines: DataFrame, tables: list[str] | None = None) ->
     return out
 
 
-# A separator that never occurs in the extracts, so the file reader hands each
-# whole line over as one field while still dropping each file's header line.
-_WHOLE_LINE_SEPARATOR = "\u0001\u0002\u0003"
-
+# A numbering that needs more blocks of files than this joins them by a shuffle.
+MOST_BROADCAST_BLOCKS = 1_000_000
 
-def read_delimited_files(
-    spark: SparkSession, path: str | list[str], table: str, file_glob: str | None = None
-) -> DataFrame:
-    """Parse comma-separated files of ``table`` (one header line each).
 
-    With ``file_glob`` the folder ``path`` is searched recursively for file
-    names matching it (for a delivery folder holding every table's files).
+def read_file_lines(spark: SparkSession, path: str | list[str], file_glob: str = "*") -> DataFrame:
+    """Every line of the files under ``path`` as ``line_id`` (NULL), ``file_path``, ``line_no, line``.
 
-    Spark's file reader drops the header of every file and splits lines at any
-    line break; the fields are then split and typed exactly as for extract
-    lines. Returns ``file_path``, ``line``, the typed columns and ``reason``;
-    line numbers are not known for files.
+    Only a newline ends a line. Lines are numbered from 1 as they stand in their file,
+    empty ones included, while each file is still read in many blocks: a first pass
+    counts the lines of every block, and a line's number is its place in its own block
+    after those of the blocks before it.
     """
-    reader = spark.read
-    if file_glob:
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob)
     raw = (
-        reader.schema("line string")
-        .options(
-            header=True,
-            sep=_WHOLE_LINE_SEPARATOR,
-            quote="\u0000",
-            escape="\u0000",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            mode="PERMISSIVE",
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", file_glob)
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("__block"),
+            F.monotonically_increasing_id().alias("__row"),
+            F.col("value").alias("line"),
         )
-        .csv(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.coalesce(F.col("line"), F.lit("")).alias("line"))
     )
-    return parse_fields(raw.where(F.col("line") != ""), table, ["file_path"])
+    blocks = raw.groupBy("file_path", "__block").agg(F.min("__row").alias("__first"), F.count("__row").alias("__lines"))
+    earlier = Window.partitionBy("file_path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_root(spark)
+    starts = blocks.select(
+        "file_path", "__block", (F.coalesce(F.sum("__lines").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__shift")
+    ).checkpoint(eager=True)
+    few = has_at_most(starts, MOST_BROADCAST_BLOCKS)
+    return raw.join(F.broadcast(starts) if few else starts, ["file_path", "__block"]).select(
+        F.lit(None).cast("bigint").alias("line_id"), "file_path", (F.col("__row") + F.col("__shift")).alias("line_no"), "line"
+    )
+
+
+def read_delimited_files(spark: SparkSession, path: str | list[str], table: str, file_glob: str = "*") -> DataFrame:
+    """Parse comma-separated files of ``table``, whatever their names (one header line each).
+
+    Returns ``line_id`` (NULL), ``file_path, line_no``, the typed columns, ``line`` and ``reason``.
+    """
+    lines = read_file_lines(spark, path, file_glob)
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    data = lines.where(F.col("line_no") != 1).withColumnRenamed("line", "__raw").withColumn("line", text).where(F.col("line") != "")
+    parsed = parse_fields(data, table, ["line_id", "file_path", "line_no", "__raw"])
+    return parsed.drop("line").withColumnRenamed("__raw", "line")

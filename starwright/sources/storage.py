@@ -1,35 +1,44 @@
-"""Warehouse storage: layered Parquet tables, safe full refresh and the load audit.
-
-A table is replaced by writing the new contents into a fresh version folder
-and, only when that write succeeded, pointing the catalog name at it. A
-failed load therefore leaves the previous contents readable. Every attempt
-appends one row to an append-only audit table under the storage root. A log of
-table versions beside it, written with every table, is how a later session
-finds all current tables again.
+"""Warehouse storage: layered Parquet tables, safe full refresh, stored views and the load audit.
+
+A table is replaced by writing the new contents into a fresh folder and, only
+when that write succeeded, pointing the catalog name at it. A failed load
+therefore leaves the previous contents readable. A log under the storage root
+numbers every table version and keeps the definitions of stored views; opening a
+:class:`Warehouse` on the same root reads it and makes all tables and views
+readable by name. Every load appends a row to an append-only audit table.
+
+Folders of replaced contents are removed once the log names their successors, if
+the running application wrote them. Those of earlier applications are never
+touched; :meth:`Warehouse.replaced_locations` lists them for the operators of the
+storage.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from starwright.schemas import ddl
+from starwright.session import made_folder, remove_folder
 
 AUDIT_SCHEMA = ddl(
     "run_id string, layer string, table_name string, rows_written bigint, status string, "
     "error_class string, error_message string, started_at timestamp_ntz, duration_sec double, "
     "location string"
 )
+# One row per written table version or saved view; the highest number of a name is current.
 VERSION_SCHEMA = ddl(
-    "layer string, table_name string, location string, partition_by string, written_at timestamp_ntz"
+    "number bigint, layer string, table_name string, location string, partition_by string, "
+    "columns string, definition string, written_at timestamp_ntz"
 )
 
 SUCCEEDED = "succeeded"
@@ -46,6 +55,16 @@ class LoadResult:
     location: str | None
 
 
+@dataclass(frozen=True)
+class Version:
+    """Where a table's contents lie, or the text of a stored view."""
+
+    location: str | None
+    partition_by: tuple[str, ...] = ()
+    columns: StructType | None = None
+    definition: str | None = None
+
+
 def error_class_of(exc: BaseException) -> str:
     """The error's condition name when Spark reports one, else its class name."""
     if isinstance(exc, PySparkException):
@@ -60,8 +79,9 @@ class Warehouse:
 
     Catalog names are ``<layer>.<table>`` in the session catalog, optionally
     with a ``prefix`` on the namespace so that several warehouses can share
-    one session. ``is_new`` says that nothing is stored under ``root`` yet, which
-    saves looking for tables there.
+    one session. Opening a warehouse registers all of its tables and views there.
+    ``is_new`` says that nothing is stored under ``root`` yet, which saves looking.
+    One application writes to a root at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, prefix: str = "", run_id: str | None = None, is_new: bool = False):
@@ -71,9 +91,16 @@ class Warehouse:
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.audit_path = f"{self.root}/_audit"
         self.versions_path = f"{self.root}/_versions"
-        if is_new:
-            self.versions = {}
-        self._pending: list[tuple] | None = None
+        self.versions: dict[tuple[str, str], Version] = {}
+        self._number = 0
+        self._staged: dict[str, Version] = {}
+        self._new_versions: list[tuple] = []
+        self._audit_rows: list[tuple] = []
+        self._replaced: list[str] = []
+        self._open_loads = 0
+        if not is_new:
+            self._read_log()
+            self.attach()
 
     # -- names -----------------------------------------------------------
     def namespace(self, layer: str) -> str:
@@ -85,21 +112,56 @@ class Warehouse:
     def create_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace(layer)}`")
 
+    def attach(self) -> None:
+        """Register every current table and view under its catalog name in this session."""
+        views = []
+        for layer in {layer for layer, _ in self.versions}:
+            self.create_layer(layer)
+        for (layer, table), version in self.versions.items():
+            if version.definition is None:
+                self._point(layer, table, version)
+            else:
+                views.append((layer, table, version))
+        # A view can read another one, so those whose sources are still missing wait for the next pass.
+        while views:
+            waiting = []
+            for layer, view, version in views:
+                try:
+                    self._create_view(layer, view, version.definition)
+                except AnalysisException as exc:
+                    waiting.append((layer, view, version))
+                    error = exc
+            if len(waiting) == len(views):
+                raise error
+            views = waiting
+
     # -- reading ---------------------------------------------------------
-    @cached_property
-    def versions(self) -> dict[tuple[str, str], tuple[str, list[str]]]:
-        """Location and partition columns of every table's current version, found
-        in the version log when the warehouse is first used."""
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path)
+            return self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return {}
+            return None
+
+    def _read_log(self) -> None:
+        log = self._log()
+        if log is None:
+            return
         latest = log.groupBy("layer", "table_name").agg(
-            F.max_by(F.struct("location", "partition_by"), "written_at").alias("v")
+            F.max("number").alias("number"),
+            F.max_by(F.struct("location", "partition_by", "columns", "definition"), "number").alias("v"),
         )
-        return {(r["layer"], r["table_name"]): (r["v"][0], (r["v"][1] or "").split()) for r in latest.collect()}
+        for r in latest.collect():
+            v = r["v"]
+            columns = StructType.fromJson(json.loads(v["columns"])) if v["columns"] else None
+            self.versions[(r["layer"], r["table_name"])] = Version(
+                v["location"], tuple((v["partition_by"] or "").split()), columns, v["definition"]
+            )
+            self._number = max(self._number, r["number"])
+
+    def read(self, version: Version) -> DataFrame:
+        return self.spark.read.schema(version.columns).parquet(version.location)
 
     def table(self, layer: str, table: str) -> DataFrame:
         """The current version of one of this warehouse's tables.
@@ -109,25 +171,59 @@ class Warehouse:
         """
         if not self.exists(layer, table):
             raise KeyError(f"{layer}.{table} has not been written to {self.root}")
-        return self.spark.read.parquet(self.versions[(layer, table)][0])
+        return self.read(self.versions[(layer, table)])
 
     def exists(self, layer: str, table: str) -> bool:
         return (layer, table) in self.versions
 
-    # -- writing ---------------------------------------------------------
-    def _record_version(self, layer: str, table: str, location: str, partition_by: list[str]) -> None:
-        known = self.versions
-        row = (layer, table, location, " ".join(partition_by), datetime.now())
-        self.spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
-        known[(layer, table)] = (location, partition_by)
+    def staged(self, result: LoadResult) -> DataFrame:
+        """The rows of a load that has been written but not yet published."""
+        return self.read(self._staged[result.location])
 
-    def _point(self, layer: str, table: str, location: str, partition_by: list[str]) -> None:
-        self.create_layer(layer)
+    def replaced_locations(self) -> DataFrame:
+        """``layer, table_name, location`` of table contents that later loads have
+        replaced. Those written by the running application are already gone."""
+        current = self.spark.createDataFrame([(v.location,) for v in self.versions.values()], "location string")
+        log = self._log()
+        if log is None:
+            log = self.spark.createDataFrame([], VERSION_SCHEMA)
+        return log.where(F.col("location").isNotNull()).join(current, "location", "left_anti").select("layer", "table_name", "location")
+
+    # -- writing ---------------------------------------------------------
+    def _point(self, layer: str, table: str, version: Version) -> None:
         full = self.name(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
-        if partition_by:
+        if version.partition_by:
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+            self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{version.location}'")
             self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+        elif self.spark.catalog.tableExists(full) and self.spark.table(full).schema == version.columns:
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{version.location}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+            self.spark.catalog.createTable(full, path=version.location, source="parquet", schema=version.columns)
+
+    def _record(self, layer: str, table: str, version: Version) -> None:
+        self._number += 1
+        old = self.versions.get((layer, table))
+        if old is not None and old.location:
+            self._replaced.append(old.location)
+        self.versions[(layer, table)] = version
+        columns = version.columns.json() if version.columns else None
+        self._new_versions.append((
+            self._number, layer, table, version.location, " ".join(version.partition_by), columns, version.definition, datetime.now()))
+
+    def publish_staged(self, results: list[LoadResult]) -> None:
+        """Show readers the contents of finished loads, all of them in one log entry."""
+        for result in results:
+            version = self._staged.pop(result.location)
+            self.create_layer(result.layer)
+            self._point(result.layer, result.table_name, version)
+            self._record(result.layer, result.table_name, version)
+        self._flush()
+
+    def new_location(self, layer: str, table: str) -> str:
+        """A fresh folder for new contents of a table."""
+        return made_folder(f"{self.root}/{layer}/{table}/v-{uuid.uuid4().hex[:12]}")
 
     def replace(
         self,
@@ -137,15 +233,18 @@ class Warehouse:
         *,
         partition_by: list[str] | None = None,
         audit: bool = True,
+        publish: bool = True,
     ) -> LoadResult:
         """Replace a table in full; on error record it, keep the old contents and raise.
 
         A function instead of a frame is called here, so that errors while the
         frame is built are recorded too. ``audit=False`` leaves out successes only.
+        With ``publish=False`` the new contents can be read with :meth:`staged` and
+        replace the old ones once they are given to :meth:`publish_staged`.
         """
         started = datetime.now()
         clock = time.monotonic()
-        location = f"{self.root}/{layer}/{table}/v-{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        location = self.new_location(layer, table)
         observation = Observation(f"rows-{uuid.uuid4().hex[:8]}")
         try:
             df = df() if callable(df) else df
@@ -153,43 +252,100 @@ class Warehouse:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(location)
-            rows = int(observation.get["rows"])
-            self._record_version(layer, table, location, partition_by or [])
-            self._point(layer, table, location, partition_by or [])
+            result = self.stage(layer, table, location, df.schema, int(observation.get["rows"]), partition_by)
+            if publish:
+                self.publish_staged([result])
         except Exception as exc:
+            remove_folder(self.spark, location)
             result = LoadResult(layer, table, None, FAILED, error_class_of(exc), None)
-            self._audit(result, str(exc), started, time.monotonic() - clock)
+            self.record_load(result, str(exc), started, time.monotonic() - clock)
             raise
-        result = LoadResult(layer, table, rows, SUCCEEDED, None, location)
         if audit:
-            self._audit(result, None, started, time.monotonic() - clock)
+            self.record_load(result, None, started, time.monotonic() - clock)
         return result
 
+    def stage(
+        self, layer: str, table: str, location: str, columns: StructType, rows: int, partition_by: list[str] | None = None
+    ) -> LoadResult:
+        """Take Parquet files already written to ``location`` as new contents of a table."""
+        # Files hold every column as nullable.
+        nullable = StructType.fromJson(json.loads(columns.json().replace('"nullable":false', '"nullable":true')))
+        self._staged[location] = Version(location, tuple(partition_by or ()), nullable)
+        return LoadResult(layer, table, rows, SUCCEEDED, None, location)
+
+    def create_tables(self, layer: str, schemas: dict) -> None:
+        """Create a layer and empty typed tables, replacing existing ones."""
+        with self.together():
+            for table, schema in schemas.items():
+                self.replace(layer, table, self.spark.createDataFrame([], schema), audit=False)
+
+    def publish(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Replace a table and return it as readers see it by name."""
+        self.replace(layer, table, df)
+        return self.table(layer, table)
+
+    # -- views -----------------------------------------------------------
+    def _create_view(self, layer: str, view: str, definition: str) -> None:
+        spaces = {known: self.namespace(known) for known, _ in self.versions}
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {definition.format(**spaces)}")
+
+    def save_view(self, layer: str, view: str, definition: str) -> DataFrame:
+        """Store a named view: a SELECT that names its tables as ``{layer}.table``.
+
+        Only the text is stored, so readers always see the present rows. A view of
+        that name is replaced; a table of that name is an error."""
+        if self.exists(layer, view) and self.versions[(layer, view)].definition is None:
+            raise ValueError(f"{layer}.{view} is a table")
+        self.create_layer(layer)
+        self._create_view(layer, view, definition)
+        self._record(layer, view, Version(None, definition=definition))
+        self._flush()
+        return self.spark.table(self.name(layer, view))
+
+    # -- log and audit ---------------------------------------------------
+    def _append(self, rows: list[tuple], schema: StructType, path: str) -> None:
+        if rows:
+            self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+    def _flush(self) -> None:
+        """Append what the log and the audit lack, then remove what was replaced."""
+        if self._open_loads:
+            return
+        versions, self._new_versions = self._new_versions, []
+        self._append(versions, VERSION_SCHEMA, self.versions_path)
+        audit, self._audit_rows = self._audit_rows, []
+        self._append(audit, AUDIT_SCHEMA, self.audit_path)
+        replaced, self._replaced = self._replaced, []
+        for location in replaced:
+            remove_folder(self.spark, location)
+
     @contextmanager
-    def layer_load(self, layer: str):
-        """Collect the audit rows of a layer's loads and append them in one write
-        when the block ends, normally or by an error. One more row, without a table
-        name, records the layer as a whole."""
-        started, clock = datetime.now(), time.monotonic()
-        result, message, self._pending = LoadResult(layer, None, None, SUCCEEDED, None, None), None, []
+    def together(self):
+        """Log the loads of a block in one write when it ends, normally or by an error."""
+        self._open_loads += 1
         try:
             yield self
-        except Exception as exc:
-            result, message = LoadResult(layer, None, None, FAILED, error_class_of(exc), None), str(exc)
-            raise
         finally:
-            self._audit(result, message, started, time.monotonic() - clock)
-            rows, self._pending = self._pending, None
-            self._append_audit(rows)
+            self._open_loads -= 1
+            self._flush()
 
-    def _append_audit(self, rows: list[tuple]) -> None:
-        if rows:
-            self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self.audit_path
-            )
+    @contextmanager
+    def layer_load(self, layer: str):
+        """As :meth:`together`, with one more audit row, without a table name, for the layer as a whole."""
+        started, clock = datetime.now(), time.monotonic()
+        result, message = LoadResult(layer, None, None, SUCCEEDED, None, None), None
+        with self.together():
+            try:
+                yield self
+            except Exception as exc:
+                result, message = LoadResult(layer, None, None, FAILED, error_class_of(exc), None), str(exc)
+                raise
+            finally:
+                self.record_load(result, message, started, time.monotonic() - clock)
 
-    def _audit(self, result: LoadResult, message: str | None, started: datetime, seconds: float) -> None:
-        row = (
+    def record_load(self, result: LoadResult, message: str | None, started: datetime, seconds: float) -> None:
+        """Add one row to the audit table."""
+        self._audit_rows.append((
             self.run_id,
             result.layer,
             result.table_name,
@@ -200,34 +356,14 @@ class Warehouse:
             started,
             float(seconds),
             result.location,
-        )
-        if self._pending is not None:
-            self._pending.append(row)
-        else:
-            self._append_audit([row])
+        ))
+        self._flush()
 
-    def create_tables(self, layer: str, schemas: dict) -> None:
-        """Create a layer and empty typed tables, replacing existing ones."""
-        self.create_layer(layer)
-        for table, schema in schemas.items():
-            self.replace(layer, table, self.spark.createDataFrame([], schema), audit=False)
-
-    def publish(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Replace a table and return it as readers see it by name."""
-        self.replace(layer, table, df)
-        return self.table(layer, table)
-
-    # -- audit and recovery ----------------------------------------------
     def audit(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
 
-    def attach(self) -> None:
-        """Register every current table under its catalog name in this session."""
-        for (layer, table), (location, partition_by) in self.versions.items():
-            self._point(layer, table, location, partition_by)
-
 
 def publish_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Replace a named view over ``df``; it is evaluated again on every read."""
+    """Replace a named view of this session over ``df``; it is evaluated again on every read."""
     df.createOrReplaceTempView(name)
     return spark.table(name)
