@@ -7,16 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.collocations import collocations
 from starwright.llm.decontamination import benchmark_matches
 from starwright.llm.exact_duplicates import exact_duplicates
 from starwright.llm.labelled import fold
 from starwright.llm.packing import pack
 from starwright.llm.privacy import PATTERNS, sanitise
 from starwright.llm.quality import quality_scores, train_quality
+from starwright.llm.repeated_lines import drop_repeated_lines
 from starwright.llm.repeated_passages import remove_repeated_passages
 from starwright.llm.sharding import shard_rows
 from starwright.llm.similarity_join import near_duplicates
 from starwright.llm.toxicity import toxicity_scores, train_toxicity
+from starwright.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +91,24 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counted = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id", *[counted(kind).alias(f"n_{name}") for kind, name in enumerate(PATTERNS)], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that at least ten documents have."""
+    kept = drop_repeated_lines(_table(spark, folder, "documents"), least_documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best collocations of two and three words of every language."""
+    return collocations(_table(spark, folder, "documents"), longest=3, least=10, covered=50, best=2000)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates on the eight leading principal components, at unit variance.
+
+    ``deviation`` is NULL where it passes 64 bits."""
+    found = whiten(_table(spark, folder, "embeddings"), components=8)
+    entry = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "entry")
+    return found.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", entry).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("entry.whitened").alias("whitened"), F.col("entry.explained").alias("explained"), "identity_error")

@@ -123,3 +123,9 @@ def stem_hashes(
             out[row, i:j] = (total[np.minimum(end, begin + n)] - total[begin]) * shift
         i = j
     return mix(out), first
+
+
+def letter_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A second number for each word, A-Z taken as a-z: the sum of its letters' codes."""
+    total = running(_FOLDED[data])
+    return total[ends] - total[starts]
