@@ -124,7 +124,7 @@ def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the delivery's six files into bronze (malformed lines quarantined); loaded and rejected counts."""
     wh = warehouse(spark, "bronze")
-    return loads.load_bronze(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)))
+    return loads.load_bronze(wh, extract_lines(spark, source_dir))
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,13 +149,13 @@ def warehouse_refresh(
     The tables go to the storage ``root``, replacing those there, or to a fresh one.
     """
     wh = Warehouse(configure(spark), root) if root else warehouse(spark, "refresh")
-    return loads.refresh(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)), as_of)
+    return loads.refresh(wh, extract_lines(spark, source_dir), as_of)
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the bronze and silver loads and return the run's audit rows."""
     wh = warehouse(spark, "audit")
-    loads.load_bronze(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)))
+    loads.load_bronze(wh, extract_lines(spark, source_dir))
     loads.load_silver(wh, LOAD_TIME)
     return loads.run_audit(wh)
 
@@ -204,7 +204,7 @@ def bronze_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every malformed data line of the delivery, written to the quarantine tables and read back."""
     wh = warehouse(spark, "quarantine")
-    loads.load_bronze(wh, loads.staged_lines_parser(wh, extract_lines(spark, source_dir)))
+    loads.load_bronze(wh, extract_lines(spark, source_dir))
     return loads.quarantine(wh)
 
 

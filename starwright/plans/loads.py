@@ -9,25 +9,23 @@ A run stops at the first failing table and raises.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from starwright.plans import gold, silver
+from starwright.plans import gold, merges, silver
 from starwright.plans.quality import assert_text_widths
+from starwright.schemas import BRONZE as BRONZE_SCHEMAS
 from starwright.schemas import SOURCE_TABLES
-from starwright.sources.delimited import (
-    malformed,
-    parse_extract_lines,
-    read_delimited_files,
-    well_formed,
-)
-from starwright.sources.storage import Warehouse
+from starwright.session import made_folder, make_folder
+from starwright.sources.delimited import parse_delivery, read_delimited_files, read_file_lines
+from starwright.sources.storage import HIDDEN, LoadResult, Warehouse
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -38,99 +36,111 @@ SILVER_TABLES = [
     "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"
 ]
 GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
-
-
-def lines_parser(lines: DataFrame) -> Callable[[str], DataFrame]:
-    """Parsed rows of each table from an extract-lines frame
-    (``line_id, file_path, line_no, line``)."""
-    return lambda table: parse_extract_lines(lines, table)
-
-
-def staged_lines_parser(warehouse: Warehouse, lines: DataFrame) -> Callable[[str], DataFrame]:
-    """Route every extract line to its table in one scan of the delivery, store
-    the routed lines partitioned by table under the storage root, and parse each
-    table from its own partition (partition pruning), instead of scanning the
-    whole delivery once per table."""
-    from starwright.schemas import SOURCE_FILES
-
-    route = None
-    for table, suffix in SOURCE_FILES.items():
-        cond = F.col("file_path").endswith(F.lit(suffix))
-        route = F.when(cond, F.lit(table)) if route is None else route.when(cond, F.lit(table))
-    path = f"{warehouse.root}/_staging/lines-{uuid4().hex[:12]}"
-    lines.withColumn("source_table", route).where(F.col("source_table").isNotNull()).write.partitionBy(
-        "source_table"
-    ).parquet(path)
-    staged = warehouse.spark.read.parquet(path)
-
-    def parse(table: str) -> DataFrame:
-        return parse_extract_lines(staged.where(F.col("source_table") == table).drop("source_table"), table)
-
-    return parse
-
-
-def files_parser(spark: SparkSession, source_dir: str) -> Callable[[str], DataFrame]:
-    """Parsed rows of each table from a delivery folder of CSV files."""
-    from starwright.schemas import SOURCE_FILES
-
-    def parse(table: str) -> DataFrame:
-        parsed = read_delimited_files(spark, source_dir, table, file_glob=f"*{SOURCE_FILES[table]}")
-        return parsed.select(
-            F.lit(None).cast("bigint").alias("line_id"),
-            "file_path",
-            F.lit(None).cast("int").alias("line_no"),
-            *[c for c in parsed.columns if c not in ("file_path",)],
-        )
-
-    return parse
-
-
-def load_bronze(warehouse: Warehouse, parsed: Callable[[str], DataFrame]) -> DataFrame:
-    """Load the six source tables in order; quarantine malformed lines beside them.
+QUARANTINE_COLUMNS = ["line_id", "file_path", "line_no", "line", "reason"]
+
+
+def _store_parsed(warehouse: Warehouse, parsed: DataFrame, tables: list[str]) -> dict[str, tuple[int, int]]:
+    """Write parsed lines once, in a folder per table and outcome, and make these
+    folders the bronze and quarantine tables. Returns loaded and rejected rows."""
+    started, clock = datetime.now(), time.monotonic()
+    folder = warehouse.new_location(BRONZE, "_deliveries")
+    observation = Observation(f"lines-{uuid4().hex[:8]}")
+    counts = [
+        F.count_if((F.col("source_table") == table) & (F.col("rejected") == rejected)).alias(f"{table}:{rejected}")
+        for table in tables for rejected in (False, True)
+    ]
+    parsed.observe(observation, *counts).write.partitionBy("source_table", "rejected").parquet(folder)
+    rows = observation.get
+    # Bronze tables keep the place of each line out of readers' sight.
+    place = [StructField(c, parsed.schema[c].dataType, metadata=HIDDEN) for c in QUARANTINE_COLUMNS[:3]]
+    columns = {
+        False: lambda table: StructType(BRONZE_SCHEMAS[table].fields + place),
+        True: lambda table: StructType([parsed.schema[c] for c in QUARANTINE_COLUMNS]),
+    }
+    staged: list[LoadResult] = []
+    for table in tables:
+        for rejected, layer in ((False, BRONZE), (True, QUARANTINE)):
+            found = int(rows[f"{table}:{rejected}"])
+            location = f"{folder}/source_table={table}/rejected={str(rejected).lower()}"
+            made_folder(location) if found else make_folder(warehouse.spark, location)
+            staged.append(warehouse.stage(layer, table, location, columns[rejected](table), found))
+    with warehouse.together():
+        warehouse.publish_staged(staged)
+        for result in staged[::2]:
+            warehouse.record_load(result, None, started, time.monotonic() - clock)
+    return {good.table_name: (good.rows_written, bad.rows_written) for good, bad in zip(staged[::2], staged[1::2])}
+
+
+def load_bronze(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Parse a delivery's lines (``line_id, file_path, line_no, line``) and load the
+    six source tables; malformed lines go to the quarantine tables beside them.
 
     Returns ``table_name, rows_loaded, rows_rejected``.
     """
-    warehouse.create_layer(BRONZE)
-    warehouse.create_layer(QUARANTINE)
-    out = []
     with warehouse.layer_load(BRONZE):
-        for table in SOURCE_TABLES:
-            rows = parsed(table).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                rejected = warehouse.replace(QUARANTINE, table, malformed(rows), audit=False)
-                loaded = warehouse.replace(BRONZE, table, well_formed(rows, table))
-            finally:
-                rows.unpersist()
-            out.append((table, loaded.rows_written, rejected.rows_written))
+        rows = _store_parsed(warehouse, parse_delivery(lines), SOURCE_TABLES)
     return warehouse.spark.createDataFrame(
-        out, "table_name string, rows_loaded bigint, rows_rejected bigint"
+        [(table, *rows[table]) for table in SOURCE_TABLES], "table_name string, rows_loaded bigint, rows_rejected bigint"
     )
 
 
 def load_bronze_files(warehouse: Warehouse, table: str, path: str | list[str]) -> DataFrame:
     """Bulk-load comma-separated files (one header line each) into one bronze
     table, quarantining malformed lines; returns the stored bronze table."""
-    parsed = read_delimited_files(warehouse.spark, path, table).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        warehouse.replace(BRONZE, table, well_formed(parsed, table))
-        warehouse.replace(
-            QUARANTINE,
-            table,
-            parsed.where(F.col("reason").isNotNull()).select("file_path", "line", "reason"),
-            audit=False,
-        )
-    finally:
-        parsed.unpersist()
+    rejected = F.col("reason").isNotNull()
+    parsed = read_delimited_files(warehouse.spark, path, table)
+    parsed = parsed.withColumns(
+        {"line": F.when(rejected, F.col("line")), "source_table": F.lit(table), "rejected": rejected}
+    )
+    _store_parsed(warehouse, parsed, [table])
     return warehouse.table(BRONZE, table)
 
 
+def load_delivery_files(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Load the CSV files of a delivery folder into bronze and account for every line.
+
+    One row per file of a known kind: ``file_path, line_count, loaded_lines,
+    rejected_lines, empty_lines, first_rejected, last_rejected``. Every line but the
+    header, the first one, is loaded, rejected or empty. Paths are those Spark reports.
+    """
+    lines = read_file_lines(warehouse.spark, folder, "*.csv")
+    load_bronze(warehouse, lines)
+    outcomes = []
+    for table in SOURCE_TABLES:
+        for layer in (BRONZE, QUARANTINE):
+            rejected = F.lit(layer == QUARANTINE)
+            outcomes.append(
+                warehouse.table(layer, table, ["file_path", "line_no"]).select("file_path", "line_no", rejected.alias("rejected"))
+            )
+    judged = reduce(DataFrame.unionByName, outcomes).groupBy("file_path").agg(
+        F.count_if(~F.col("rejected")).alias("loaded_lines"),
+        F.count_if("rejected").alias("rejected_lines"),
+        F.min(F.when(F.col("rejected"), F.col("line_no"))).alias("first_rejected"),
+        F.max(F.when(F.col("rejected"), F.col("line_no"))).alias("last_rejected"),
+    )
+    files = lines.where(F.col("file_path").rlike(known_files())).groupBy("file_path").agg(F.count(F.lit(1)).alias("line_count"))
+    loaded, rejected = (F.coalesce(c, F.lit(0)) for c in ("loaded_lines", "rejected_lines"))
+    return files.join(judged, "file_path", "left").select(
+        "file_path",
+        "line_count",
+        loaded.alias("loaded_lines"),
+        rejected.alias("rejected_lines"),
+        (F.col("line_count") - 1 - loaded - rejected).alias("empty_lines"),
+        "first_rejected",
+        "last_rejected",
+    )
+
+
+def known_files() -> str:
+    """Pattern of the paths of a delivery's six kinds of file."""
+    from starwright.schemas import SOURCE_FILES
+
+    return "(" + "|".join(end.replace(".", r"\.") for end in SOURCE_FILES.values()) + r")\z"
+
+
 def quarantine(warehouse: Warehouse) -> DataFrame:
     """All quarantined lines of the current load."""
-    frames = [warehouse.table(QUARANTINE, t) for t in SOURCE_TABLES if warehouse.exists(QUARANTINE, t)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, [warehouse.table(QUARANTINE, t) for t in SOURCE_TABLES if warehouse.exists(QUARANTINE, t)])
 
 
 def load_silver(
@@ -158,6 +168,10 @@ def load_silver(
             assert_text_widths({table: bronze})
         if table == "crm_sales_details":
             return silver.silver_sales(bronze, as_of, strict=strict_dates)
+        if table == "crm_cust_info":
+            return merges.stored_customers(merges.winning_records(bronze), as_of)
+        if table == "crm_prd_info":
+            return merges.stored_products(bronze, None, as_of)
         return silver.SILVER_BUILDERS[table](bronze, as_of)
 
     out = []
@@ -170,11 +184,14 @@ def load_silver(
     return warehouse.spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def publish_gold(warehouse: Warehouse, *, prefer_crm: bool = False) -> DataFrame:
-    """Build and publish ``dim_customers``, ``dim_products`` and ``fact_sales``.
+def publish_gold(
+    warehouse: Warehouse, *, prefer_crm: bool = False, review: Callable[[dict[str, DataFrame]], None] | None = None
+) -> DataFrame:
+    """Build ``dim_customers``, ``dim_products`` and ``fact_sales`` and publish them together.
 
     Dimensions are numbered once and stored; the fact looks its keys up in the
-    stored dimensions. Returns ``table_name, row_count``.
+    stored dimensions. ``review`` is called with the three new tables before they
+    replace the published ones; if it raises, those stay. Returns ``table_name, row_count``.
     """
     warehouse.create_layer(GOLD)
 
@@ -184,39 +201,47 @@ def publish_gold(warehouse: Warehouse, *, prefer_crm: bool = False) -> DataFrame
     with warehouse.layer_load(GOLD):
         c = warehouse.replace(GOLD, "dim_customers", lambda: gold.dim_customers(
             s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"), prefer_crm=prefer_crm
-        ))
+        ), publish=False)
         p = warehouse.replace(
-            GOLD, "dim_products", lambda: gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2"))
+            GOLD, "dim_products", lambda: gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2")), publish=False
         )
         f = warehouse.replace(GOLD, "fact_sales", lambda: gold.fact_sales(
-            s("crm_sales_details"), warehouse.table(GOLD, "dim_products"), warehouse.table(GOLD, "dim_customers")
-        ))
+            s("crm_sales_details"), warehouse.staged(p), warehouse.staged(c)
+        ), publish=False)
+        if review:
+            review({r.table_name: warehouse.staged(r) for r in (c, p, f)})
+        warehouse.publish_staged([c, p, f])
     return warehouse.spark.createDataFrame(
         [(r.table_name, r.rows_written) for r in (c, p, f)], "table_name string, row_count bigint"
     )
 
 
-def refresh(warehouse: Warehouse, parsed: Callable[[str], DataFrame], as_of: datetime) -> DataFrame:
+def stored_counts(warehouse: Warehouse) -> DataFrame:
+    """``layer, table_name, row_count`` of the fifteen tables a refresh writes, read by name."""
+    names = [(BRONZE, t) for t in SOURCE_TABLES] + [(SILVER, t) for t in SOURCE_TABLES] + [(GOLD, t) for t in GOLD_TABLES]
+    return reduce(DataFrame.unionByName, [
+        warehouse.spark.table(warehouse.name(layer, t)).select(
+            F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")
+        )
+        for layer, t in names
+    ])
+
+
+def refresh(
+    warehouse: Warehouse, lines: DataFrame, as_of: datetime, review: Callable[[dict[str, DataFrame]], None] | None = None
+) -> DataFrame:
     """End-to-end refresh of one delivery: bronze, silver, then gold.
 
-    Returns ``layer, table_name, row_count`` of the fifteen written tables.
+    ``lines`` are the delivery's lines, from a table or from
+    :func:`starwright.sources.delimited.read_file_lines`; ``review`` is as in
+    :func:`publish_gold`. Returns ``layer, table_name, row_count`` of the fifteen
+    written tables.
     """
-    load_bronze(warehouse, parsed)
-    load_silver(warehouse, as_of)
-    publish_gold(warehouse)
-    rows = [(BRONZE, t) for t in SOURCE_TABLES] + [(SILVER, t) for t in SOURCE_TABLES] + [
-        (GOLD, t) for t in GOLD_TABLES
-    ]
-    frames = [
-        warehouse.table(layer, t).select(
-            F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")
-        )
-        for layer, t in rows
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    with warehouse.together():
+        load_bronze(warehouse, lines)
+        load_silver(warehouse, as_of)
+        publish_gold(warehouse, review=review)
+    return stored_counts(warehouse)
 
 
 def run_audit(warehouse: Warehouse) -> DataFrame:

@@ -8,9 +8,10 @@ projection fused into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import (
@@ -63,8 +64,8 @@ def silver_customers(bronze: DataFrame, as_of: datetime) -> DataFrame:
     return decode_customers(newest, as_of)
 
 
-def decode_customers(rows: DataFrame, as_of: datetime) -> DataFrame:
-    """The per-row part of the customer cleaning (names, codes, load time)."""
+def decode_customers(rows: DataFrame, as_of: datetime, passthrough: Sequence[Column | str] = ()) -> DataFrame:
+    """The per-row part of the customer cleaning (names, codes, load time), and ``passthrough`` columns."""
     return rows.select(
         "cst_id",
         "cst_key",
@@ -74,6 +75,7 @@ def decode_customers(rows: DataFrame, as_of: datetime) -> DataFrame:
         decode("cst_gndr", CRM_GENDER).alias("cst_gndr"),
         "cst_create_date",
         load_stamp(as_of).alias("dwh_create_date"),
+        *passthrough,
     )
 
 

@@ -194,7 +194,7 @@ def read_delimited_files(spark: SparkSession, path: str | list[str], table: str,
     Returns ``line_id`` (NULL), ``file_path, line_no``, the typed columns, ``line`` and ``reason``.
     """
     lines = read_file_lines(spark, path, file_glob)
-    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    text = F.regexp_replace(F.col("__raw"), r"\r\z", "")
     data = lines.where(F.col("line_no") != 1).withColumnRenamed("line", "__raw").withColumn("line", text).where(F.col("line") != "")
     parsed = parse_fields(data, table, ["line_id", "file_path", "line_no", "__raw"])
     return parsed.drop("line").withColumnRenamed("__raw", "line")

@@ -26,7 +26,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 from starwright.schemas import ddl
 from starwright.session import made_folder, remove_folder
 
@@ -41,6 +41,9 @@ VERSION_SCHEMA = ddl(
     "columns string, definition string, written_at timestamp_ntz"
 )
 
+# Metadata of columns that a table stores for its own upkeep; readers by name don't see them.
+HIDDEN = {"hidden": True}
+
 SUCCEEDED = "succeeded"
 FAILED = "failed"
 
@@ -64,6 +67,11 @@ class Version:
     columns: StructType | None = None
     definition: str | None = None
 
+    @property
+    def visible(self) -> StructType:
+        """The columns that readers see."""
+        return StructType([f for f in self.columns.fields if not f.metadata.get("hidden")])
+
 
 def error_class_of(exc: BaseException) -> str:
     """The error's condition name when Spark reports one, else its class name."""
@@ -160,18 +168,22 @@ class Warehouse:
             )
             self._number = max(self._number, r["number"])
 
-    def read(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(version.columns).parquet(version.location)
+    def read(self, version: Version, columns: list[str] | None = None) -> DataFrame:
+        schema = version.visible
+        if columns is not None:
+            schema = StructType([StructField(c, version.columns[c].dataType) for c in columns])
+        return self.spark.read.schema(schema).parquet(version.location)
 
-    def table(self, layer: str, table: str) -> DataFrame:
+    def table(self, layer: str, table: str, columns: list[str] | None = None) -> DataFrame:
         """The current version of one of this warehouse's tables.
 
         Read from this storage root, so two warehouses in one session never see
         each other's tables even though both publish under the same catalog names.
+        ``columns`` may also name hidden columns of the stored files.
         """
         if not self.exists(layer, table):
             raise KeyError(f"{layer}.{table} has not been written to {self.root}")
-        return self.read(self.versions[(layer, table)])
+        return self.read(self.versions[(layer, table)], columns)
 
     def exists(self, layer: str, table: str) -> bool:
         return (layer, table) in self.versions
@@ -196,11 +208,11 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {full}")
             self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{version.location}'")
             self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-        elif self.spark.catalog.tableExists(full) and self.spark.table(full).schema == version.columns:
+        elif self.spark.catalog.tableExists(full) and self.spark.table(full).schema == version.visible:
             self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{version.location}'")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-            self.spark.catalog.createTable(full, path=version.location, source="parquet", schema=version.columns)
+            self.spark.catalog.createTable(full, path=version.location, source="parquet", schema=version.visible)
 
     def _record(self, layer: str, table: str, version: Version) -> None:
         self._number += 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starwright.operators import cleanse
 from starwright.plans import loads, quality
 from starwright.schemas import BRONZE
-from starwright.sources.delimited import bronze_from_lines, quarantine_from_lines
+from starwright.sources.delimited import bronze_from_lines, quarantine_from_lines, read_file_lines
 from starwright.sources.storage import Warehouse, publish_view
 
 AS_OF = datetime(2025, 1, 1)
@@ -35,7 +35,7 @@ def test_refresh_from_csv_files(spark, scratch):
     source = Path(scratch) / "delivery"
     write_delivery(source)
     wh = Warehouse(spark, f"{scratch}/wh", prefix="t_files_")
-    counts = {(r.layer, r.table_name): r.row_count for r in loads.refresh(wh, loads.files_parser(spark, str(source)), AS_OF).collect()}
+    counts = {(r.layer, r.table_name): r.row_count for r in loads.refresh(wh, read_file_lines(spark, str(source)), AS_OF).collect()}
     assert counts[("bronze", "crm_cust_info")] == 2
     assert counts[("silver", "crm_cust_info")] == 1
     assert counts[("silver", "crm_prd_info")] == 2

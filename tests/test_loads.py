@@ -82,13 +82,13 @@ def test_csv_files_round_trip(spark, scratch):
         "sls_ord_num,k,c,o,s,d,sa,q,p\r\nSO1,P1,1,20200101,20200105,20200110,20,2,10\r\nSO2,P2,,0,,,,,\r\n"
     )
     (folder / "part2_sales_details.csv").write_text(
-        "HEADER\nSO3,P3,3,20200101,20200105,20200110,20,2,10\n\nSO4,P4,x,1,1,1,1,1,1\nSO5, P5 ,5,1,1,1,1,1,1"
+        "HEADER\nSO3,P3,3,20200101,20200105,20200110,20,2,10\n\n  \nSO4,P4,x,1,1,1,1,1,1\nSO5, P5 ,5,1,1,1,1,1,1"
     )
     parsed = read_delimited_files(spark, str(folder), "crm_sales_details")
     good = {r.sls_ord_num: (r.sls_prd_key, r.sls_cust_id) for r in parsed.where("reason IS NULL").collect()}
-    bad = [(r.line, r.reason) for r in parsed.where("reason IS NOT NULL").collect()]
+    bad = sorted((r.line_no, r.line, r.reason) for r in parsed.where("reason IS NOT NULL").collect())
     assert good == {"SO1": ("P1", 1), "SO2": ("P2", None), "SO3": ("P3", 3), "SO5": (" P5 ", 5)}
-    assert bad == [("SO4,P4,x,1,1,1,1,1,1", "bad_value")]
+    assert bad == [(4, "  ", "field_count"), (5, "SO4,P4,x,1,1,1,1,1,1", "bad_value")]
 
 
 def test_failed_replace_keeps_old_table(spark, scratch):
@@ -121,8 +121,8 @@ def test_rerun_replaces_instead_of_appending(spark, scratch):
         },
     )
     wh = Warehouse(spark, scratch, prefix="t_rerun_")
-    first = {r.layer + "." + r.table_name: r.row_count for r in loads.refresh(wh, loads.lines_parser(lines), AS_OF).collect()}
-    second = {r.layer + "." + r.table_name: r.row_count for r in loads.refresh(wh, loads.lines_parser(lines), AS_OF).collect()}
+    first = {r.layer + "." + r.table_name: r.row_count for r in loads.refresh(wh, lines, AS_OF).collect()}
+    second = {r.layer + "." + r.table_name: r.row_count for r in loads.refresh(wh, lines, AS_OF).collect()}
     assert first == second
     assert first["bronze.crm_cust_info"] == 1 and first["gold.fact_sales"] == 1
     assert loads.quarantine(wh).count() == 1
@@ -167,7 +167,7 @@ def test_warehouses_in_one_session_stay_apart(spark, scratch):
     first = Warehouse(spark, f"{scratch}/one")
     merges.merge_customers(first, df, AS_OF)
     second = Warehouse(spark, f"{scratch}/two")
-    assert not second.exists("silver", merges.CUSTOMER_RECORDS)
+    assert not second.exists("silver", "crm_cust_info")
     merged = merges.merge_customers(second, df.where(F.col("cst_id") == 2), AS_OF)
     assert [r.cst_id for r in merged.collect()] == [2]
 
@@ -190,3 +190,45 @@ def test_failures_before_the_write_are_recorded(spark, scratch):
         loads.load_silver(wh, AS_OF, strict_widths={"crm_cust_info"}, source=lambda table: wide)
     assert [(r.table_name, r.status) for r in loads.run_audit(wh).collect()] == [("crm_cust_info", FAILED)]
     assert wh.audit().where("table_name is null and layer = 'silver' and duration_sec >= 0").count() == 1
+
+
+def test_merges_follow_a_full_load(spark, scratch):
+    """One record merged by a warehouse opened anew keeps every loaded customer and version."""
+    lines = lines_frame(spark, {
+        "cust_info.csv": ["h", *(f"{i},K{i}, a ,b,S,F,2020-01-0{i}" for i in range(1, 6)), "2,K2,old,b,S,F,2019-01-01"],
+        "prd_info.csv": ["h", "1,AA-BB-X,n,1,M,2020-01-01,", "2,AA-BB-Y,n,1,M,2020-01-01,"],
+    })
+    wh = Warehouse(spark, scratch, prefix="t_follow_")
+    loads.load_bronze(wh, lines)
+    loads.load_silver(wh, AS_OF)
+    later = Warehouse(spark, scratch, prefix="t_follow2_")
+    newer = spark.createDataFrame([(2, "K2", "new", "b", "M", "F", date(2021, 1, 1))], BRONZE["crm_cust_info"])
+    got = {r.cst_id: r.cst_firstname for r in merges.merge_customers(later, newer, AS_OF).collect()}
+    assert got == {1: "a", 2: "new", 3: "a", 4: "a", 5: "a"}
+    version = spark.createDataFrame([(3, "AA-BB-X", "n", 1, "M", datetime(2021, 1, 1), None)], BRONZE["crm_prd_info"])
+    merged = merges.merge_product_versions(later, version, "second", AS_OF)
+    assert {r.prd_id: r.prd_end_dt for r in merged.collect()} == {1: date(2020, 12, 31), 2: None, 3: None}
+    assert "raw_prd_key" not in merged.columns and "raw_prd_key" not in spark.table("t_follow2_silver.crm_prd_info").columns
+
+
+def test_every_line_of_a_delivery_is_accounted_for(spark, scratch):
+    """Made-up files: only a newline ends a line, and a line of spaces is not empty."""
+    folder = Path(scratch) / "in"
+    folder.mkdir()
+    (folder / "cust_info.csv").write_bytes(b"h\r\n1,K1,a,b,S,F,2020-01-01\r\n\r\n   \r\nx\r\n2,K\x0b2,a,b,S,F,\n")
+    (folder / "LOC_A101.csv").write_text("h\n")
+    (folder / "other.csv").write_text("h\n1\n")
+    wh = Warehouse(spark, f"{scratch}/wh", prefix="t_files_")
+    for _ in range(2):
+        got = {r.file_path.rsplit("/", 1)[1]: tuple(r)[1:] for r in loads.load_delivery_files(wh, str(folder)).collect()}
+        assert got == {"cust_info.csv": (6, 2, 2, 1, 4, 5), "LOC_A101.csv": (1, 0, 0, 0, None, None)}
+    assert wh.table("bronze", "crm_cust_info").count() == 2 and wh.table("bronze", "erp_loc_a101").count() == 0
+
+
+def test_replaced_contents_are_removed(spark, scratch):
+    root = Path(scratch)
+    wh = Warehouse(spark, scratch, prefix="t_removed_")
+    for n in (1, 2, 3):
+        wh.replace("gold", "numbers", spark.range(n))
+    assert len(list((root / "gold" / "numbers").iterdir())) == 1
+    assert spark.table("t_removed_gold.numbers").count() == 3

@@ -4,6 +4,8 @@ import contextlib
 import io
 
 from starwright import jobs
+from starwright.plans import silver
+from starwright.plans.star import read_source
 
 
 def plan_of(df) -> str:
@@ -14,7 +16,7 @@ def plan_of(df) -> str:
 
 
 def test_silver_sales_is_one_projection(spark, data_root):
-    plan = plan_of(jobs.silver_sales(spark, str(data_root / "sf0.001")))
+    plan = plan_of(silver.silver_sales(read_source(spark, str(data_root / "sf0.001"), "crm_sales_details"), jobs.LOAD_TIME))
     assert "Exchange" not in plan
     assert "* Project" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
