@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.llm.text import WHITESPACE, letter_sums, mix, slices, word_hashes, word_spans
+from starwright.llm.text import WHITESPACE, letter_sums, mix, slices, span_hashes, word_spans
 from starwright.operators.joins import lookup_join
 from starwright.session import checkpoint_root, scratch_path
 
@@ -30,7 +30,7 @@ _ENDS = np.zeros(256, bool)
 _ENDS[list(MARKS)] = True
 _BREAKS = WHITESPACE | _ENDS
 #: Suffixes that are added up or sorted at once in a task.
-ROOM = 1 << 20
+ROOM = 1 << 18
 #: Pairs of words that both make up this share of all words are routed by whole suffixes.
 HOT = 200
 
@@ -97,9 +97,8 @@ def coded_words(batch: pa.RecordBatch, unclear: np.ndarray) -> Iterator[tuple[np
     salt = salts[np.asarray(names.indices)] if len(salts) else np.zeros(0, np.uint64)
     for row, data, offsets in slices(batch["text"]):
         starts, ends, first = word_spans(data, offsets, _BREAKS)
-        hashes, _ = word_hashes(data, offsets, True, _BREAKS)
         doc = row + np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        codes = mix(hashes + salt[doc]) | np.uint64(1 << 63)
+        codes = mix(span_hashes(data, starts, ends, (), True)[0] + salt[doc]) | np.uint64(1 << 63)
         for i in np.flatnonzero(np.isin(codes, unclear)) if len(unclear) else ():
             word = data[starts[i] : ends[i]].tobytes().lower()
             codes[i] = np.uint64(xxhash.xxh3_64_intdigest(word, int(salt[doc[i]])) | 1 << 63)
@@ -114,23 +113,35 @@ def vocabulary(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     spark, unclear = docs.sparkSession, np.zeros(0, np.uint64)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out() -> pa.RecordBatch:
+            marks, codes, times = (np.concatenate(x) for x in zip(*held))
+            _, at, owner = np.unique(marks, return_index=True, return_inverse=True)
+            names = [(languages[i], words[i]) for i in at]
+            columns = [pa.array(codes[at].view(np.int64)), *(pa.array(x, pa.binary()).cast(pa.string()) for x in zip(*names)), pa.array(np.bincount(owner, times).astype(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, ["code", "lang", "word", "n"])
+
+        held, languages, words = [], [], []
         for batch in batches:
+            lang = batch["lang"].fill_null("und").to_pylist()
             for codes, _, doc, spans, data in coded_words(batch, unclear):
-                # Words that share a number must not be taken for one within a slice either.
-                _, at, times = np.unique(mix(codes + mix(letter_sums(data, *spans))), return_index=True, return_counts=True)
-                words = [data[a:b].tobytes().lower() for a, b in spans[:, at].T]
-                columns = [pa.array(codes[at].view(np.int64)), batch["lang"].take(pa.array(doc[at])).fill_null("und"), pa.array(words, pa.binary()).cast(pa.string()), pa.array(times)]
-                yield pa.RecordBatch.from_arrays(columns, ["code", "lang", "word", "n"])
+                # Words that share a number must not be taken for one here either.
+                marks, at, times = np.unique(mix(codes + mix(letter_sums(data, *spans))), return_index=True, return_counts=True)
+                held.append((marks, codes[at], times))
+                words += [data[a:b].tobytes().lower() for a, b in spans[:, at].T]
+                languages += [lang[i].encode() for i in doc[at]]
+                if len(words) >= ROOM:
+                    yield out()
+                    held, languages, words = [], [], []
+        if words:
+            yield out()
 
     while True:
-        path, word = scratch_path(spark, "vocabulary"), F.struct("lang", "word")
-        found = docs.mapInArrow(counted, "code long, lang string, word string, n long").groupBy("code")
-        found = found.agg(F.sum("n").alias("n"), F.min(word).alias("w"), F.max(word).alias("other"))
-        found.select("code", "w.lang", "w.word", "n", (F.col("w") != F.col("other")).alias("unclear")).write.parquet(path)
+        path = scratch_path(spark, "vocabulary")
+        docs.mapInArrow(counted, "code long, lang string, word string, n long").groupBy("code", "lang", "word").agg(F.sum("n").alias("n")).write.parquet(path)
         stored = spark.read.parquet(path)
-        shared = stored.where("unclear").select("code").toArrow()["code"]
+        shared = stored.groupBy("code").count().where("count > 1").select("code").toArrow()["code"]
         if not len(shared):
-            return stored.drop("unclear"), unclear
+            return stored, unclear
         unclear = np.union1d(unclear, np.asarray(shared).view(np.uint64))
 
 
@@ -157,7 +168,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, unclear: np.ndarray, longes
     total = words.agg(F.sum("n")).first()[0] or 0
     ranked, counts, complete = ranked_codes(words, least, most_codes)
     hot = np.uint64(np.count_nonzero(counts * HOT >= total))
-    buckets = np.uint64(4 * total // ROOM + 1)
+    buckets = np.uint64(total // ROOM + 1)
     shared = spark.sparkContext.broadcast(ranked)
     names = [f"w{i}" for i in range(longest)]
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from starwright.session import scratch_path
 
 _CACHE = "starwright word ids"
-_MAX_WORDS = 1_500_000
+#: Words whose ids a worker keeps: twice as many at most, those not seen for long are dropped.
+_KEPT_WORDS = 250_000
 
 
 def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -43,17 +44,19 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         kept = sys.modules.setdefault(_CACHE, SimpleNamespace(model=None))
         if kept.model != model:
-            kept.model, kept.tokenizer, kept.ids = model, Tokenizer.from_str(model), {"": b""}
+            kept.model, kept.tokenizer, kept.ids, kept.older = model, Tokenizer.from_str(model), {"": b""}, {}
         kind = _id_type(kept.tokenizer.get_vocab_size())
         end = np.array([end_id], kind).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
                 texts = [(t or "").replace("\n", " ").split(" ") for t in part["text"].to_pylist()]
-                if len(kept.ids) > _MAX_WORDS:
-                    kept.ids = {"": b""}
-                known = kept.ids
-                new = list({w for words in texts for w in words if w not in known})
+                if len(kept.ids) > _KEPT_WORDS:
+                    kept.ids, kept.older = {"": b""}, kept.ids
+                known, older = kept.ids, kept.older
+                new = {w for words in texts for w in words if w not in known}
+                known.update((w, older[w]) for w in new if w in older)
+                new = [w for w in new if w not in known]
                 for word, found in zip(new, kept.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     known[word] = np.array(found.ids, kind).tobytes()
                 ids = [b"".join([known[w] for w in words]) + end for words in texts]

@@ -58,20 +58,21 @@ def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return mix((total[length:] - total[:n]) * powers(_INVERSE, n))
 
 
-def slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a text column into runs of rows of about ``size`` bytes:
+def slices(texts: pa.Array, size: int = 1 << 20, rows: int = 2048) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a text column into runs of at most ``rows`` rows and about ``size`` bytes:
     first row, their bytes, and where each row's text starts (NULL is empty)."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    if not len(texts):
-        return
-    _, where, data = texts.buffers()
-    offsets = np.frombuffer(where, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    i = 0
-    while i < len(texts):
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1)
-        yield i, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
-        i = j
+    for at in range(0, len(texts), rows):
+        part = texts.slice(at, rows).cast(pa.large_string()).fill_null("")
+        _, where, data = part.buffers()
+        offsets = np.frombuffer(where, np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        i = 0
+        while i < len(part):
+            j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1)
+            yield at + i, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+            i = j
+    # Workers are used again; what they hold for later counts against the next stage.
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITESPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,6 +109,11 @@ def stem_hashes(
     """As ``word_hashes``, with one row for whole words and one for the first
     ``n`` bytes of each word for every ``n`` of ``stems``."""
     starts, ends, first = word_spans(data, offsets, breaks)
+    return span_hashes(data, starts, ends, stems, fold_case), first
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, stems: tuple[int, ...] = (), fold_case: bool = False) -> np.ndarray:
+    """The hashes of ``stem_hashes`` for words whose places are known."""
     code = _FOLDED if fold_case else _BYTE
     out = np.empty((len(stems) + 1, len(starts)), np.uint64)
     i = 0
@@ -122,7 +128,7 @@ def stem_hashes(
         for row, n in enumerate(stems, 1):
             out[row, i:j] = (total[np.minimum(end, begin + n)] - total[begin]) * shift
         i = j
-    return mix(out), first
+    return mix(out)
 
 
 def letter_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import pytest
 
 from starwright.llm import collocations as module
 from starwright.llm.collocations import collocations, sort_suffixes
-from starwright.llm.text import word_hashes
+from starwright.llm.text import span_hashes
 
 SCHEMA = "text string, lang string, codes string, n long"
 
@@ -52,7 +52,7 @@ def test_every_phrase_counts(spark, texts, longest, least, best):
 
 def test_words_with_equal_hashes_are_told_apart(spark, texts, monkeypatch):
     """A first hash that keeps few bits makes most words collide."""
-    monkeypatch.setattr(module, "word_hashes", lambda *given: (word_hashes(*given)[0] % np.uint64(7), word_hashes(*given)[1]))
+    monkeypatch.setattr(module, "span_hashes", lambda *given: span_hashes(*given) % np.uint64(7))
     docs = spark.createDataFrame(texts, "text string, lang string")
     assert sorted(tuple(r) for r in collocations(docs).collect()) == ranked(texts, 3, 10, 50, 2000)
 
