@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.rows import keep_best, numbered
 from starwright.session import scratch_path
 
 CHUNK = 1 << 16
@@ -115,6 +116,12 @@ def exact_duplicates(docs: DataFrame, primes: tuple[int, ...] = PRIMES) -> DataF
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of every group of equal texts, all columns unchanged."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of every group of equal texts, all columns unchanged.
+
+    The row with the most characters stays, then the smallest ``doc_id``, NULL last. Rows
+    with equal, shared or NULL ids are rows like any other.
+    """
+    docs, row = numbered(docs)
+    groups = exact_duplicates(docs.select(F.col(row).alias("doc_id"), "text")).where("group_size > 1")
+    order = [(-F.char_length(F.coalesce("text", F.lit("")))).alias("chars"), F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id")]
+    return keep_best(docs, row, groups.select(F.col("doc_id").alias("member"), F.col("keep_id").alias("of")), order)

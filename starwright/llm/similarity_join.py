@@ -11,7 +11,8 @@
    text that many documents have in common makes no candidates by itself. What is
    left gives one edge per tile and set, and connected components of these edges
    are candidate groups.
-3. Inside a candidate group, bitmap signatures bound the overlap from above by
+3. A large candidate group is cut into blocks, and every two of them are compared in a
+   task of their own. Bitmap signatures bound the overlap from above by
    counting bits, and all pairs that pass are decided exactly by their common
    elements. Equal sets are one entry from the start, which counts as often as
    there are documents with it.
@@ -27,14 +28,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.rows import keep_best, numbered
 from starwright.llm.sorted_runs import by_key, first_of_key
 from starwright.llm.text import mix, run_hashes, running, slices, word_hashes
 from starwright.operators.graph import connected_components
+from starwright.operators.joins import lookup_join
 from starwright.session import checkpoint_root, scratch_path
 
 BAND = 1.5
 BITS = 1024
 BLOCK = 256
+#: Sets of a candidate group that one task compares with as many others.
+GROUP = 2048
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -112,15 +117,20 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 class Group:
-    """All links among the sets of one candidate group, decided block against block."""
+    """All links among some sets of a candidate group, decided block against block.
+    With ``across`` only sets of different sides are compared."""
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, across: bool = False):
         self.percent = percent
+        self.across = across
+        self.sides: list[int] = []
+        self.starts: list[int] = []
         self.sets: list[np.ndarray] = []
         self.parent: list[int] = []
         self.nodes: list[int] = []
         self.ids: list[int] = []
         self.rows: list[int] = []
+        self.settled = 0
         self.blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
 
     def root(self, i: int) -> int:
@@ -128,25 +138,32 @@ class Group:
             self.parent[i] = i = self.parent[self.parent[i]]
         return i
 
-    def add(self, node: int, doc_id: int, rows: int, grams: np.ndarray) -> None:
+    def add(self, node: int, doc_id: int, rows: int, grams: np.ndarray, side: int = 0) -> None:
         """A set that ``rows`` documents have, ``doc_id`` being the smallest."""
+        if self.sides and self.sides[-1] != side:
+            self.settle()
+        self.sides.append(side)
         self.parent.append(len(self.sets))
         self.sets.append(grams)
         self.nodes.append(node)
         self.ids.append(doc_id)
         self.rows.append(rows)
-        if len(self.sets) % BLOCK == 0:
+        if len(self.sets) - self.settled == BLOCK:
             self.settle()
 
     def settle(self) -> None:
         """Compare the sets of the last block with each other and all before."""
-        first = len(self.blocks) * BLOCK
-        last = self.sets[first:]
+        first, last = self.settled, self.sets[self.settled :]
         if last:
             rows = np.array(self.rows[first:], np.int64)
-            self.blocks.append((np.stack([bitmap(x) for x in last]), np.array([len(x) for x in last]), rows, rows - 1))
-            for i in range(len(self.blocks)):
-                self.compare(i, len(self.blocks) - 1)
+            # Documents with an equal set link, too; the task that compares a side with itself counts them.
+            links = np.zeros_like(rows) if self.across else rows - 1
+            self.blocks.append((np.stack([bitmap(x) for x in last]), np.array([len(x) for x in last]), rows, links))
+            self.starts.append(first)
+            self.settled = len(self.sets)
+            for i, start in enumerate(self.starts):
+                if not self.across or self.sides[start] != self.sides[first]:
+                    self.compare(i, len(self.blocks) - 1)
 
     def compare(self, one: int, other: int) -> None:
         (maps, sizes, rows, links), (maps2, sizes2, rows2, links2) = self.blocks[one], self.blocks[other]
@@ -159,7 +176,8 @@ class Group:
         left, right = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
         if not len(left):
             return
-        sets, sets2 = self.sets[one * BLOCK :], self.sets[other * BLOCK :]
+        start, start2 = self.starts[one], self.starts[other]
+        sets, sets2 = self.sets[start:], self.sets[start2:]
         pairs = np.argwhere(linked)
         if len(pairs) <= len(left) + len(right):
             common = np.zeros_like(size)
@@ -171,16 +189,15 @@ class Group:
         linked &= 100 * common >= self.percent * (size - common)
         links += linked @ rows2
         links2 += rows @ linked
-        roots = np.array([self.root(other * BLOCK + j) for j in range(len(sizes2))])
+        roots = np.array([self.root(start2 + j) for j in range(len(sizes2))])
         for i in np.flatnonzero(linked.any(axis=1)):
             for top in np.unique(roots[linked[i]]):
-                a, b = self.root(one * BLOCK + int(i)), self.root(int(top))
+                a, b = self.root(start + int(i)), self.root(int(top))
                 self.parent[max(a, b)] = min(a, b)
 
     def result(self) -> tuple[list[int], list[int], np.ndarray]:
         """Every set's node, the smallest document linked to it over any others, and its number of links."""
-        if len(self.blocks) * BLOCK < len(self.sets):
-            self.settle()
+        self.settle()
         least: dict[int, int] = {}
         roots = [self.root(i) for i in range(len(self.ids))]
         for top, doc_id in zip(roots, self.ids):
@@ -260,27 +277,45 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         current, group, before = None, Group(percent), None
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in group.result()], ["node", "component_id", "n_links"])
+            nodes, least, links = group.result()
+            columns = [pa.array(x, pa.int64()) for x in (nodes, group.ids, least, links)]
+            return pa.RecordBatch.from_arrays([*columns, pa.array([current[3] > 1] * len(nodes))], ["node", "first_id", "component_id", "n_links", "split"])
 
         for batch in batches:
-            found, nodes, ids, rows = (batch[name].to_pylist() for name in ("component", "node", "doc_id", "rows"))
+            tasks = list(zip(*(batch[name].to_pylist() for name in ("component", "low", "high", "blocks"))))
+            nodes, ids, rows, blocks = (batch[name].to_pylist() for name in ("node", "doc_id", "rows", "block"))
             for i, grams in enumerate(shingle_sets(batch["text"], words)):
-                if found[i] != current:
+                if tasks[i] != current:
                     if group.ids:
                         yield out()
-                    current, group = found[i], Group(percent)
+                    current, group, before = tasks[i], Group(percent, across=tasks[i][1] != tasks[i][2]), None
                 # Rows with one doc_id can have different texts, or the same text again.
                 if nodes[i] != before and len(grams) and int(set_key(grams).view(np.int64)) == nodes[i]:
-                    group.add(nodes[i], ids[i], rows[i], grams)
+                    group.add(nodes[i], ids[i], rows[i], grams, blocks[i])
                     before = nodes[i]
         if group.ids:
             yield out()
 
     # One document stands for all that have its set.
     firsts = sizes.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("rows"))
-    members = firsts.join(groups, "node").select(F.col("first_id").alias("doc_id"), "component", "node", "rows")
-    members = named.join(members, "doc_id").select("component", "doc_id", "node", "rows", "text")
-    linked = by_key(members, "component", "doc_id", "node").mapInArrow(link, "node long, component_id long, n_links long")
+    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("blocks")).where("blocks > 1")
+    dealt = lookup_join(groups, blocks.withColumnRenamed("component", "large"), F.col("component"), F.col("large"), right_columns=["blocks"])
+    dealt = dealt.withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod("node", "blocks"))
+    dealt = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    members = firsts.join(dealt, "node").withColumnRenamed("first_id", "doc_id")
+    task = ["component", "low", "high", "blocks"]
+    members = named.join(members, "doc_id").select(*task, "block", "doc_id", "node", "rows", "text")
+    members = members.repartition(*task).sortWithinPartitions(*task, "block", "doc_id", "node")
+    linked = stored(members.mapInArrow(link, "node long, first_id long, component_id long, n_links long, split boolean"), "links")
+    parts = linked.where("split")
+    linked = linked.where("not split").select("node", "component_id", "n_links")
+    if not parts.isEmpty():
+        whole = connected_components(parts.select(F.col("first_id").alias("src"), F.col("component_id").alias("dst")))
+        parts = parts.groupBy("node", "first_id").agg(F.sum("n_links").alias("n_links"))
+        whole = whole.withColumnsRenamed({"node": "known_id", "component": "component_id"})
+        parts = parts.join(whole, F.col("first_id") == F.col("known_id"), "left")
+        linked = linked.unionByName(parts.select("node", F.coalesce("component_id", "first_id").alias("component_id"), "n_links"))
     classes = firsts.join(linked, "node", "left").select(
         "node", F.coalesce("component_id", "first_id").alias("component_id"), F.coalesce("n_links", F.col("rows") - 1).alias("n_links"))
     named_row = F.col("doc_id").isNotNull()
@@ -290,6 +325,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of every group of near duplicates."""
-    dropped = near_duplicates(docs, words, percent).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with the smallest ``doc_id`` (NULL last) of every group of near duplicates.
+
+    Rows with equal, shared or NULL ids are rows like any other.
+    """
+    docs, row = numbered(docs)
+    found = near_duplicates(docs.select(F.col(row).alias("doc_id"), "text"), words, percent).where("n_links > 0")
+    groups = found.select(F.col("doc_id").alias("member"), F.col("component_id").alias("of"))
+    return keep_best(docs, row, groups, [F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id")])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.llm import exact_duplicates as exact
+from starwright.llm import similarity_join as similarity
 from starwright.llm.chat import expand_examples, format_conversations, read_back
 from starwright.llm.decontamination import benchmark_matches
 from starwright.llm.packing import pack
@@ -213,3 +214,29 @@ def test_empty_tables(spark, empty):
         assert df.count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_scores(empty, train_quality(empty, labels)).count() == toxicity_scores(empty, train_toxicity(empty, labels)).count() == 0
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    """Made-up near copies of one text: the same links whether one task compares them or many do."""
+    rng, base = random.Random(9), words(8, 200).split()
+    rows = []
+    for i in range(60):
+        text = list(base)
+        for _ in range(rng.randrange(8)):
+            text[rng.randrange(200)] = f"new{i}"
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame([*rows, (7, rows[7][1]), (90, rows[3][1])], "doc_id long, text string")
+    whole = sorted(tuple(r) for r in similarity.near_duplicates(docs).collect())
+    monkeypatch.setattr(similarity, "GROUP", 7)
+    assert sorted(tuple(r) for r in similarity.near_duplicates(docs).collect()) == whole
+    assert max(r[3] for r in whole) > 20
+
+
+@pytest.mark.parametrize("drop", [exact.drop_exact_duplicates, similarity.drop_near_duplicates])
+def test_rows_are_dropped_one_by_one(spark, drop):
+    """Copies under one id, under no id, and a different text that shares the id of a copy."""
+    one, other = words(1, 50), words(2, 50)
+    rows = [(1, one, 0), (1, one, 0), (None, one, 1), (2, one, 2), (2, other, 3), (None, other, 4), (5, words(3, 50), 5), (None, None, 6)]
+    got = drop(spark.createDataFrame(rows, "doc_id long, text string, row int"))
+    assert got.columns == ["doc_id", "text", "row"]
+    assert sorted(r.row for r in got.collect()) == [0, 3, 5, 6]
