@@ -15,6 +15,7 @@ from starwright.llm.decontamination import drop_contaminated
 from starwright.llm.exact_duplicates import drop_exact_duplicates
 from starwright.llm.packing import pack
 from starwright.llm.quality import quality_scores, train_quality
+from starwright.llm.rows import numbered
 from starwright.llm.similarity_join import drop_near_duplicates
 from starwright.session import scratch_path
 
@@ -25,8 +26,9 @@ LEAST_QUALITY = 0.5
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, accepts."""
     machine = train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), held_out=None)
-    rejected = quality_scores(docs, machine).where(F.col("score") < LEAST_QUALITY).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows, row = numbered(docs)
+    rejected = quality_scores(rows.select(F.col(row).alias("doc_id"), "text"), machine).where(F.col("score") < LEAST_QUALITY)
+    return rows.join(rejected.select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
