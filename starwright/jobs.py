@@ -9,13 +9,18 @@ time pinned to :data:`LOAD_TIME`, so reruns give identical tables.
 
 from __future__ import annotations
 
-from datetime import datetime
+import os
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starwright.plans import gold, identity, loads, quality, reports, silver
-from starwright.plans.star import Star, read_source, shared_star
+from starwright.plans import deliveries, gold, identity, loads, merges, quality, reports, silver
+from starwright.plans.star import Star, read_source, shared_star, snapshot_of
 from starwright.session import configure, scratch_path
+from starwright.sources.delimited import malformed, parse_extract_lines, well_formed
 from starwright.sources.storage import Warehouse
 
 # The load time every job is pinned to (a fixed run date makes reruns equal).
@@ -110,8 +115,6 @@ def fact_sales_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """The denormalised sales table, written partitioned by order year and read back."""
-    from pyspark.sql import functions as F
-
     wide = star(spark, source_dir).sales_wide
     wh = warehouse(spark, "wide")
     wh.replace(
@@ -162,8 +165,6 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Load one source table's CSV lines into bronze (quarantining the rest) and read it back."""
-    from starwright.sources.delimited import malformed, parse_extract_lines, well_formed
-
     wh = warehouse(spark, f"bronze-{table}")
     parsed = parse_extract_lines(extract_lines(spark, source_dir), table)
     wh.replace("bronze", table, well_formed(parsed, table))
@@ -208,6 +209,117 @@ def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.quarantine(wh)
 
 
+# -- deliveries -----------------------------------------------------------
+def all_deliveries(spark: SparkSession, source_dir: str) -> dict[date, DataFrame]:
+    """The lines of every delivery by its date: ``extract_lines``, dated at the load time,
+    then each date of ``later_extract_lines``."""
+    later = spark.read.parquet(f"{source_dir.rstrip('/')}/later_extract_lines.parquet")
+    days = sorted(r[0] for r in later.select("delivery_date").distinct().collect())
+    of_day = {day: later.where(F.col("delivery_date") == F.lit(day)).drop("delivery_date") for day in days}
+    return {LOAD_TIME.date(): extract_lines(spark, source_dir), **of_day}
+
+
+@dataclass
+class Operated:
+    """A storage root that all deliveries were loaded into, and what was seen on the way."""
+
+    root: str
+    counts: str
+    reports: str
+
+
+_OPERATED: dict[tuple, Operated] = {}
+
+
+def operated(spark: SparkSession, source_dir: str) -> Operated:
+    """Load all deliveries in date order, as monthly operation does.
+
+    Each load runs in a new session that knows nothing but what is stored. The jobs of
+    one application share the result while the source files stay unchanged.
+    """
+    configure(spark)
+    snapshot = snapshot_of(source_dir, ["extract_lines", "later_extract_lines"])
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), snapshot)
+    if snapshot is not None and key in _OPERATED:
+        return _OPERATED[key]
+    done = Operated(*(scratch_path(spark, name) for name in ("warehouse-deliveries", "delivery-counts", "delivery-reports")))
+
+    def opened(day: date, step: str) -> Warehouse:
+        # Names of their own show that a session finds every table through the storage.
+        return Warehouse(configure(spark.newSession()), done.root, prefix=f"{step}_{os.path.basename(done.root)[-12:]}_{day:%Y%m%d}_")
+
+    def seen(df: DataFrame, day: date, path: str) -> None:
+        df.withColumn("delivery_date", F.lit(day)).write.mode("append").parquet(path)
+
+    for day, lines in all_deliveries(spark, source_dir).items():
+        wh = opened(day, "load")
+        before = loads.stored_counts(wh) if wh.exists("gold", "fact_sales") else None
+        if before is not None:
+            seen(before.withColumn("stage", F.lit("before")), day, done.counts)
+        own = wh.spark.read.schema(lines.schema).parquet(_kept(spark, lines))
+        after = deliveries.load_delivery(wh, own, day)
+        if before is None:
+            deliveries.save_report_views(wh)
+        seen(after.withColumn("stage", F.lit("after")), day, done.counts)
+        reader = opened(day, "read")
+        seen(reader.spark.table(reader.name("gold", "country_category_sales")), day, done.reports)
+    _OPERATED[key] = done
+    return done
+
+
+def _kept(spark: SparkSession, lines: DataFrame) -> str:
+    """The lines of one delivery as files, which any session can read."""
+    path = scratch_path(spark, "delivery-lines")
+    lines.write.parquet(path)
+    return path
+
+
+def _operated_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return Warehouse(spark, operated(spark, source_dir).root, prefix="deliveries_").table("gold", table)
+
+
+def refresh_each_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the fifteen tables before and after each delivery's refresh of one warehouse."""
+    counts = spark.read.parquet(operated(spark, source_dir).counts)
+    rows = {stage: F.max(F.when(F.col("stage") == stage, F.col("row_count"))) for stage in ("before", "after")}
+    return counts.groupBy("delivery_date", "layer", "table_name").agg(rows["before"].alias("rows_before"), rows["after"].alias("row_count"))
+
+
+def persistent_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surrogate keys of customers and products that no later delivery changes."""
+    return _operated_table(spark, source_dir, deliveries.KEYS)
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of each customer with the period in which deliveries held it."""
+    return _operated_table(spark, source_dir, deliveries.HISTORY)
+
+
+def gold_load_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys that each delivery added, removed or changed in the gold tables."""
+    return _operated_table(spark, source_dir, deliveries.CHANGES)
+
+
+def late_sales_by_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported months that late sales lines of each delivery change, with both totals."""
+    return _operated_table(spark, source_dir, deliveries.RESTATED)
+
+
+def stored_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by country and category as a stored view shows them after each delivery."""
+    found = spark.read.parquet(operated(spark, source_dir).reports)
+    return found.select("delivery_date", "country", "category", "line_count", "total_sales")
+
+
+def customer_merge_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which delivered record won at each merge into the stored customers, and what it changed."""
+    root = scratch_path(configure(spark), "warehouse-customer-merges")
+    for day, lines in all_deliveries(spark, source_dir).items():
+        records = parse_extract_lines(lines, "crm_cust_info").where("reason is null")
+        merges.merge_customers(Warehouse(spark, root, prefix="merges_"), records, datetime(day.year, day.month, day.day), day)
+    return Warehouse(spark, root, prefix="merges_").table("silver", merges.CUSTOMER_MERGES)
+
+
 # -- reports --------------------------------------------------------------
 def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost change between consecutive versions of each product."""

@@ -114,7 +114,7 @@ def load_delivery_files(warehouse: Warehouse, folder: str) -> DataFrame:
             )
     judged = reduce(DataFrame.unionByName, outcomes).groupBy("file_path").agg(
         F.count_if(~F.col("rejected")).alias("loaded_lines"),
-        F.count_if("rejected").alias("rejected_lines"),
+        F.count_if(F.col("rejected")).alias("rejected_lines"),
         F.min(F.when(F.col("rejected"), F.col("line_no"))).alias("first_rejected"),
         F.max(F.when(F.col("rejected"), F.col("line_no"))).alias("last_rejected"),
     )

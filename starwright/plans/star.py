@@ -12,6 +12,7 @@ would.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 from urllib.parse import urlparse
@@ -86,7 +87,7 @@ class Star:
 _BUILDS: dict[tuple, Star] = {}
 
 
-def _snapshot(source_dir: str) -> tuple | None:
+def snapshot_of(source_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> tuple | None:
     """Sizes and modification times of the source files in a local folder;
     None for other file systems (no sharing there)."""
     parsed = urlparse(source_dir)
@@ -94,7 +95,7 @@ def _snapshot(source_dir: str) -> tuple | None:
         return None
     root = parsed.path if parsed.scheme else source_dir
     entries = []
-    for table in SOURCE_TABLES:
+    for table in tables:
         path = os.path.join(root, f"{table}.parquet")
         if not os.path.exists(path):
             entries.append((table, None))
@@ -109,7 +110,7 @@ def _snapshot(source_dir: str) -> tuple | None:
 def shared_star(spark: SparkSession, source_dir: str, as_of: datetime) -> Star:
     """The star build of these sources, shared by the jobs of one application
     while the source files stay unchanged."""
-    snapshot = _snapshot(source_dir)
+    snapshot = snapshot_of(source_dir)
     if snapshot is None:
         return Star(spark, source_dir, as_of)
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of, snapshot)

@@ -160,7 +160,8 @@ class Warehouse:
             F.max("number").alias("number"),
             F.max_by(F.struct("location", "partition_by", "columns", "definition"), "number").alias("v"),
         )
-        for r in latest.collect():
+        # In the order of writing, so that most views follow what they read.
+        for r in latest.orderBy("number").collect():
             v = r["v"]
             columns = StructType.fromJson(json.loads(v["columns"])) if v["columns"] else None
             self.versions[(r["layer"], r["table_name"])] = Version(
