@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.plans import deliveries, gold, identity, loads, merges, quality, reports, silver
+from starwright.plans import baskets, deliveries, finance, gold, identity, loads, merges, quality, reports, silver
 from starwright.plans.star import Star, read_source, shared_star, snapshot_of
 from starwright.session import configure, scratch_path
 from starwright.sources.delimited import malformed, parse_extract_lines, well_formed
@@ -416,6 +416,22 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_sales_forecast(star(spark, source_dir).sales_wide)
 
 
+def monthly_category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly gross margin per category at the cost valid when each line was ordered."""
+    s = star(spark, source_dir)
+    return finance.monthly_category_margin(gold.fact_sales_as_of(s.sales, s.product_history, s.dim_customers), s.product_history)
+
+
+def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of current products that at least ten orders contain together."""
+    return baskets.product_pairs(star(spark, source_dir).fact_sales, min_orders=10)
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's sales from the source lines to the fact, with what changes them on the way."""
+    return finance.sales_reconciliation(read_source(spark, source_dir, "crm_sales_details"), star(spark, source_dir).fact_sales)
+
+
 # -- data quality ---------------------------------------------------------
 def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return quality.source_tables(lambda t: read_source(spark, source_dir, t))

@@ -114,3 +114,37 @@ def lookup_join(
     if condition is not None:
         on = on & condition
     return salted.join(dim, on, "left").select(*out_cols)
+
+
+def period_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: Column,
+    right_key: Column,
+    day: str,
+    start: str,
+    end: str,
+    *,
+    right_columns: Sequence[str],
+    **limits: int,
+) -> DataFrame:
+    """``left`` rows with the ``right`` rows of their key that are valid on ``day``.
+
+    A row is valid from ``start`` to ``end``, both included; a NULL ``end`` is open. Every
+    period of validity is cut into calendar years, within those that ``left`` has at all, and
+    rows meet on key and year before their dates are compared. So a line meets the
+    versions of its own year, not all that its key ever had. Left rows without a match stay,
+    with NULLs. ``limits`` are those of :func:`lookup_join`.
+    """
+    first, last = left.agg(F.min(F.year(day)), F.max(F.year(day))).first()
+    since = F.greatest(F.year(start), F.lit(first).cast("int"))
+    until = F.least(F.coalesce(F.year(end), F.lit(last).cast("int")), F.lit(last).cast("int"))
+    valid = F.col(start).isNotNull() & (since <= until)
+    cut = right.withColumn("__year", F.explode(F.when(valid, F.sequence(since, until))))
+    keyed = [
+        F.when(key.isNotNull() & year.isNotNull(), F.struct(key.alias("key"), year.alias("year")))
+        for key, year in ((left_key, F.year(day)), (right_key, F.col("__year")))
+    ]
+    inside = (F.col(start) <= F.col(day)) & (F.col(end).isNull() | (F.col(day) <= F.col(end)))
+    found = lookup_join(left, cut, *keyed, right_columns=[*right_columns, start, end], condition=inside, **limits)
+    return found.drop(start, end)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import NOT_AVAILABLE, match_key
-from starwright.operators.joins import lookup_join
+from starwright.operators.joins import lookup_join, period_join
 from starwright.operators.keys import number_rows
 
 CUSTOMER_ORDER = [
@@ -219,16 +219,9 @@ def fact_sales_as_of(sales: DataFrame, history: DataFrame, customers: DataFrame)
         F.col("start_date").alias("__start"),
         F.col("end_date").alias("__end"),
     )
-    valid = (F.col("__start") <= F.col("sls_order_dt")) & (
-        F.col("__end").isNull() | (F.col("sls_order_dt") <= F.col("__end"))
-    )
-    lines = lookup_join(
-        sales,
-        hist,
-        match_key("sls_prd_key"),
-        match_key("__product_number"),
-        right_columns=["product_key", "product_cost", "__start", "__end"],
-        condition=valid,
+    lines = period_join(
+        sales, hist, match_key("sls_prd_key"), match_key("__product_number"), "sls_order_dt", "__start", "__end",
+        right_columns=["product_key", "product_cost"],
     )
     return _fact_columns(_with_customer_key(lines, customers), ["product_cost"])
 

@@ -435,12 +435,12 @@ def quality_report(
         rules(
             "erp_cust_az12",
             demographics,
-            [("duplicate_cid", F.count(F.lit(1)) - F.countDistinct(match_key("cid")))],
+            [("duplicate_cid", F.count(match_key("cid")) - F.countDistinct(match_key("cid")))],
         ),
         rules(
             "erp_loc_a101",
             locations,
-            [("duplicate_cid", F.count(F.lit(1)) - F.countDistinct(match_key("cid")))],
+            [("duplicate_cid", F.count(match_key("cid")) - F.countDistinct(match_key("cid")))],
         ),
     ]
     # Fact rows minus sales rows, as one aggregation over both (each row counts +1 or -1).

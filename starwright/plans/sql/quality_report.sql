@@ -19,6 +19,6 @@ UNION ALL SELECT 'crm_sales_details', 'negative_price_null_sales', count(*) FILT
 UNION ALL SELECT 'crm_sales_details', 'orphan_product', count(*) FILTER (WHERE missing_product) FROM orphan_sales
 UNION ALL SELECT 'crm_sales_details', 'orphan_customer', count(*) FILTER (WHERE missing_customer) FROM orphan_sales
 UNION ALL SELECT 'erp_cust_az12', 'future_birthdate', count(*) FILTER (WHERE bdate > DATE '2025-01-01') FROM erp_cust_az12
-UNION ALL SELECT 'erp_cust_az12', 'duplicate_cid', count(*) - count(DISTINCT upper(rtrim(cid))) FROM silver_demographics
-UNION ALL SELECT 'erp_loc_a101', 'duplicate_cid', count(*) - count(DISTINCT upper(rtrim(cid))) FROM silver_locations
+UNION ALL SELECT 'erp_cust_az12', 'duplicate_cid', count(cid) - count(DISTINCT upper(rtrim(cid))) FROM silver_demographics
+UNION ALL SELECT 'erp_loc_a101', 'duplicate_cid', count(cid) - count(DISTINCT upper(rtrim(cid))) FROM silver_locations
 UNION ALL SELECT 'fact_sales', 'multiplied_rows', (SELECT count(*) FROM fact_sales) - (SELECT count(*) FROM silver_sales)

@@ -165,3 +165,20 @@ def test_number_rows_spreads_identical_copies(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert tasks > 1
+
+
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_rows": 0, "hot_key_rows": 3, "salt_buckets": 4}])
+def test_period_join_compares_dates_within_years(spark, limits):
+    """Every combination of made-up days and periods, NULLs and an end before the start included."""
+    days = [None, date(2019, 6, 1), date(2020, 1, 1), date(2020, 12, 31), date(2021, 1, 1), date(2023, 5, 5)]
+    periods = [(date(2018, 1, 1), date(2020, 1, 1)), (date(2020, 1, 2), date(2020, 12, 31)), (date(2021, 1, 1), None), (None, None), (date(2022, 1, 1), date(2021, 1, 1))]
+    left = [(i, k, day) for i, day in enumerate(days) for k in ("a", "b", None)]
+    right = [(n, k, start, end) for n, (start, end) in enumerate(periods) for k in ("a", None)]
+    got = period_join(
+        spark.createDataFrame(left, "i int, k string, day date"), spark.createDataFrame(right, "n int, rk string, since date, until date"),
+        F.col("k"), F.col("rk"), "day", "since", "until", right_columns=["n"], **limits)
+    want = []
+    for i, k, day in left:
+        found = [n for n, rk, start, end in right if k and k == rk and day and start and start <= day and (end is None or day <= end)]
+        want += [(i, k, day, n) for n in found or [None]]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
