@@ -60,7 +60,8 @@ def toxic_text(spark: SparkSession, folder: str) -> DataFrame:
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being good text, from labels outside fold 2."""
     docs = _table(spark, folder, "documents")
-    return _judged(quality_scores(docs, train_quality(docs, _table(spark, folder, "labels"))), 0.7)
+    machine = train_quality(docs, _table(spark, folder, "labels"), metadata=["n_chars"])
+    return _judged(quality_scores(docs, machine, metadata=["n_chars"]), 0.7)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
