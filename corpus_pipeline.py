@@ -25,9 +25,10 @@ LEAST_QUALITY = 0.5
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, accepts."""
-    machine = train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), held_out=None)
+    machine = train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), metadata=["n_chars"], held_out=None)
     rows, row = numbered(docs)
-    rejected = quality_scores(rows.select(F.col(row).alias("doc_id"), "text"), machine).where(F.col("score") < LEAST_QUALITY)
+    scores = quality_scores(rows.select(F.col(row).alias("doc_id"), "text", "n_chars"), machine, metadata=["n_chars"])
+    rejected = scores.where(F.col("score") < LEAST_QUALITY)
     return rows.join(rejected.select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
 
 
