@@ -164,3 +164,17 @@ def quality_scores(docs: DataFrame, machine: Machine, metadata: Sequence[str] =
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(scores)), scores], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text", *metadata).mapInArrow(score, "doc_id long, score double")
+
+
+def good_documents(docs: DataFrame, machine: Machine, least: float, metadata: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, with all their columns.
+
+    Each row is judged where it is read: nothing is shuffled, and ids don't matter.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [machine.score(found) for _, found in _batch_features(batch, metadata)]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -14,7 +14,7 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     while name in docs.columns:
         name += "_"
     path = scratch_path(docs.sparkSession, "numbered-rows")
-    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(name, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path), name
 
 
