@@ -9,13 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.llm.decontamination import drop_contaminated
 from starwright.llm.exact_duplicates import drop_exact_duplicates
 from starwright.llm.packing import pack
-from starwright.llm.quality import quality_scores, train_quality
-from starwright.llm.rows import numbered
+from starwright.llm.quality import good_documents, train_quality
 from starwright.llm.similarity_join import drop_near_duplicates
 from starwright.session import scratch_path
 
@@ -26,10 +24,7 @@ LEAST_QUALITY = 0.5
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, accepts."""
     machine = train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), metadata=["n_chars"], held_out=None)
-    rows, row = numbered(docs)
-    scores = quality_scores(rows.select(F.col(row).alias("doc_id"), "text", "n_chars"), machine, metadata=["n_chars"])
-    rejected = scores.where(F.col("score") < LEAST_QUALITY)
-    return rows.join(rejected.select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
+    return good_documents(docs, machine, LEAST_QUALITY, metadata=["n_chars"])
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
