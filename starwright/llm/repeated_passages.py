@@ -72,7 +72,8 @@ def repeated_windows(docs: DataFrame, window: int, gram: int) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, wanted = np.asarray(batch["doc_id"]), batch["runs"]
+            # Rows without an id have no runs; a NULL would turn all ids into floating-point numbers.
+            ids, wanted = np.asarray(batch["doc_id"].fill_null(0)), batch["runs"]
             for row, data, offsets in slices(pc.if_else(pc.is_valid(wanted), batch["text"], "")):
                 hashes, first = word_hashes(data, offsets)
                 keys, at, owner = [hashes[:0]], [first[:0]], [ids[:0]]

@@ -240,3 +240,11 @@ def test_rows_are_dropped_one_by_one(spark, drop):
     got = drop(spark.createDataFrame(rows, "doc_id long, text string, row int"))
     assert got.columns == ["doc_id", "text", "row"]
     assert sorted(r.row for r in got.collect()) == [0, 3, 5, 6]
+
+
+def test_passages_go_beside_rows_without_an_id(spark):
+    passage = words(6, 30)
+    rows = [(i, f"{words(20 + i, 15)} {passage}") for i in range(1, 5)] + [(None, passage), (None, None)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.n_removed for r in got if r.doc_id} == {1: 0, 2: 30, 3: 30, 4: 30}
+    assert [r.n_removed for r in got if r.doc_id is None] == [0, 0]
