@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from starwright.llm import exact_duplicates as exact
 from starwright.llm import similarity_join as similarity
 from starwright.llm.chat import expand_examples, format_conversations, read_back
-from starwright.llm.decontamination import benchmark_matches
+from starwright.llm.decontamination import benchmark_matches, drop_contaminated
 from starwright.llm.packing import pack
 from starwright.llm.privacy import sanitise
 from starwright.llm.quality import quality_scores, train_quality
@@ -126,6 +127,52 @@ def test_benchmark_matches(spark, texts):
     assert set(got) == {(9, 1), (10, 1), (9, 2), (10, 2)}
 
 
+def best_window(text, item):
+    """Similarity, place and length of the best item-sized window, by trying every one."""
+    runs = lambda t: [tuple(split(t.lower())[i : i + 5]) for i in range(len(split(t)) - 4)]
+    here, wanted = runs(text), runs(item)
+    found = []
+    for start in range(1 - len(wanted), len(here)):
+        window = here[max(start, 0) : start + len(wanted)]
+        common = (Counter(window) & Counter(wanted)).total()
+        found.append((common / (len(window) + len(wanted) - common), -max(start, 0), len(window) + 4))
+    best = max(found, default=(0, 0, 0))
+    return (round(best[0], 9), -best[1], best[2])
+
+
+def test_benchmark_matches_are_those_of_every_window(spark):
+    rng = random.Random(7)
+    items = {i: words(100 + i, n) for i, n in enumerate([5, 12, 60, 60, 110])}
+    items[5] = "which of these is right " + words(105, 40)
+    items[6] = "which of these is right " + words(106, 40)
+    items[7] = "again and " * 20
+    docs = {}
+    for at, (i, text) in enumerate(items.items()):
+        own = text.split()
+        half = len(own) // 2
+        edited = list(own)
+        for _ in range(len(own) // 50):
+            edited[rng.randrange(len(own))] = "other"
+        for k, passage in enumerate((own, own[half:] + own[:half], edited, own[3:], own[: len(own) - 4])):
+            docs[10 * at + k] = " ".join([words(200 + at, 30), *passage, words(300 + k, 30)])
+        docs[10 * at + 8] = " ".join(own[2:]) + " " + words(400, 9)
+        docs[10 * at + 9] = words(401, 9) + " " + " ".join(own[:-2])
+    wanted = {(d, i): best_window(text, item) for d, text in docs.items() for i, item in items.items()}
+    wanted = {k: v for k, v in wanted.items() if v[0] >= 0.8}
+    found = benchmark_matches(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): (round(r.similarity, 9), r.first_word, r.n_words) for r in found.collect()} == wanted
+    assert (21, 2) in wanted  # halves swapped
+
+
+def test_contaminated_rows_go_whatever_their_ids(spark):
+    item = words(8, 30)
+    rows = [(1, item, "a"), (1, "kept, though it shares an id", "b"), (None, item, "c"), (None, None, "d"), (2, item, "e"), (2, item, "e"), (3, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    left = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert left.columns == docs.columns
+    assert sorted(r.key for r in left.collect()) == ["b", "d", "f"]
+
+
 def test_sanitise(spark):
     # Made-up contact data.
     rows = [(1, "write to ann@example.com, or +1 (555) 010-9999"), (2, "card 4111 1111 1111 1111 at 10.0.0.300 and 10.0.0.3"), (3, None), (4, "a@b.c_d@e.f")]
