@@ -20,9 +20,10 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
     """Documents joined with 0/1 column ``label`` as ``y``, about ``max_rows`` of them.
 
     Rows of fold ``held_out`` and rows without a label stay out. Copies and most
-    near copies count once: texts with the same smallest hash of five words. The sample takes
-    the ids with the smallest hashes, so it is spread over all sources. It is
-    small by construction and is broadcast: documents are not shuffled.
+    near copies count once: of texts with the same smallest hash of five words, the one with
+    the smallest id. The sample takes the ids with the smallest hashes, so it is spread over
+    all sources. It is small by construction and is broadcast: documents are not shuffled.
+    The same tables give the same rows in the same order.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("y")).where("doc_id is not null and y in (0, 1)")
     if held_out is not None:
@@ -40,4 +41,5 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
 
     rows = docs.select("doc_id", "text", *metadata).join(F.broadcast(sample), "doc_id")
     fields = ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes)
-    return rows.mapInArrow(sketched, f"{fields}, sketch long").dropDuplicates(["sketch"]).drop("sketch")
+    first = F.min(F.struct("doc_id", "y", "text", *metadata)).alias("first")
+    return rows.mapInArrow(sketched, f"{fields}, sketch long").groupBy("sketch").agg(first).select("first.*")
