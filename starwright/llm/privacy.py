@@ -7,6 +7,8 @@ term and entity over the entity's own information content, both counted in
 different texts. At 1 the term is sure to come with the entity. The estimate is
 smoothed: a term that only occurs beside an address found in one document is
 generalised, and the more documents confirm such a link, the nearer it comes to 1.
+A term that also stands in many documents without the entity discloses nothing,
+however large the corpus is.
 Terms above one threshold are generalised, above a second one removed, wherever
 they occur.
 """
@@ -33,6 +35,10 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 #: What terms consist of; quotes, brackets and other marks part them.
 _LETTERS = r"\p{L}\p{M}\p{N}"
+#: Long texts are worked on in pieces of about this many characters.
+PIECE = 4096
+#: Hashes of terms are kept in so many lists a document.
+_LISTS = 1024
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
 
@@ -86,6 +92,16 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def pieces(text: Column) -> Column:
+    """``text`` cut into pieces, so that the time to search it grows with its length only.
+
+    A cut lies before a character that no identifier and no term contains, or
+    before a space after a letter, so that nothing to be found is cut.
+    """
+    inner = rf"[{_LETTERS}._%+@\x20()-]"
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PIECE}}}+(?:(?!(?<=\p{{L}})\x20){inner})*+"), F.lit(0))
+
+
 def _apart(text: Column, found: Column) -> Column:
     """``text`` with spaces in place of the identifiers, so that other terms keep their places."""
 
@@ -101,21 +117,23 @@ def _apart(text: Column, found: Column) -> Column:
 
 def _with_terms(docs: DataFrame, *columns: str) -> DataFrame:
     """One row for every different term of a document, as the term's hash."""
-    terms = F.array_distinct(F.split(_apart(F.col("text"), F.col("found")), f"[^{_LETTERS}]+"))
+    terms = F.array_distinct(F.flatten(F.transform("pieces", lambda p: F.split(_apart(p["text"], p["found"]), f"[^{_LETTERS}]+"))))
     return docs.select(*columns, F.explode(terms).alias("term")).where("term <> ''").withColumn("term", F.xxhash64("term"))
 
 
-def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
+def revealing_terms(docs: DataFrame, disclosure: float, confined: float = 0.8) -> DataFrame:
     """``term, disclosure``: hashes of the terms that give an entity away.
 
-    ``docs`` has ``row, print, text, found`` and is stored; ``print`` is equal for
-    copies of a text, which count as one document.
+    At least the share ``confined`` of a term's documents has the entity. ``docs`` has
+    ``row, print, pieces`` and is stored; ``print`` is equal for copies of a text,
+    which count as one document.
     """
     copies = docs.groupBy("print").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).where("n > 1").select("print", "first").checkpoint()
     docs = docs.join(broadcast_if_small(copies), "print", "left").where("first is null or first = row")
     total = docs.count()
-    holders = docs.where("size(found) > 0")
-    mentions = holders.select("row", F.explode(F.array_distinct(F.col("found.value"))).alias("entity")).checkpoint()
+    holders = docs.where(F.exists("pieces", lambda p: F.size(p["found"]) > 0))
+    values = F.flatten(F.transform("pieces", lambda p: p["found"]["value"]))
+    mentions = holders.select("row", F.explode(F.array_distinct(values)).alias("entity")).checkpoint()
     # Entities of the same documents disclose alike, and so do all entities of one document.
     places = F.when(F.count(F.lit(1)) > 1, F.bit_xor(F.xxhash64("row"))).otherwise(0)
     entities = mentions.groupBy("entity").agg(F.struct(F.count(F.lit(1)).alias("with_entity"), places.alias("places")).alias("e")).checkpoint()
@@ -127,7 +145,8 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
     share = F.col("with_entity") / F.lit(float(total))
     expected = (F.col("both") + share) / (F.col("with_term") + 1)
     disclosed = F.when(share < 1, 1 - F.log2(expected) / F.log2(share))
-    return together.join(spread, "term").groupBy("term").agg(F.max(disclosed).alias("disclosure")).where(F.col("disclosure") >= disclosure)
+    told = together.join(spread, "term").where(F.col("both") >= F.col("with_term") * confined)
+    return told.groupBy("term").agg(F.max(disclosed).alias("disclosure")).where(F.col("disclosure") >= disclosure)
 
 
 def sanitise(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95) -> DataFrame:
@@ -142,20 +161,34 @@ def sanitise(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95) ->
     spark = docs.sparkSession
     path = scratch_path(spark, "identifiers")
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
-    found.withColumn("found", identifiers(F.col("text"))).withColumn("print", F.xxhash64("text")).write.option("compression", "zstd").parquet(path)
+    searched = F.transform(pieces(F.col("text")), lambda p: F.struct(p.alias("text"), identifiers(p).alias("found")))
+    found.select("doc_id", "row", F.xxhash64("text").alias("print"), searched.alias("pieces")).write.option("compression", "zstd").parquet(path)
     found = spark.read.parquet(path)
     terms = revealing_terms(found, generalise).select("term", (F.col("disclosure") >= remove).alias("harder")).checkpoint()
     # A term is a number here and takes a third of what the limit counts for it.
     held = _with_terms(found, "row").join(broadcast_if_small(terms, 48 << 20), "term")
     level = lambda chosen, name: F.collect_list(F.when(chosen, F.col("term"))).alias(name)
-    held = held.groupBy("row").agg(level(~F.col("harder"), "softer"), level(F.col("harder"), "harder")).checkpoint()
+    # Many short lists instead of one: a contact list may hold as many terms as lines.
+    held = held.repartition("row").groupBy("row", F.pmod("term", F.lit(_LISTS)).alias("list")).agg(level(~F.col("harder"), "softer"), level(F.col("harder"), "harder"))
+    held = held.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("list", F.struct("softer", "harder")))).alias("terms")).checkpoint()
     # Nearly as many rows as documents: dealt out by row, and hashed so that texts need no sorting.
     found = found.join(held.hint("shuffle_hash"), "row", "left")
-    listed = lambda name: lambda x: F.array_contains(name, F.xxhash64(x))
-    rest = _apart(F.col("text"), F.col("found"))
-    marked = [F.when(F.size(name) > 0, spans(rest, F.lit(f"[{_LETTERS}]++"), listed(name), kind)).otherwise(_no_spans()) for name, kind in (("softer", 4), ("harder", 5))]
-    found = found.withColumn("found", F.array_sort(F.concat("found", *marked)))
-    return found.select("doc_id", F.col("found").alias("spans"), _redacted(F.col("text"), F.col("found")).alias("sanitised"))
+
+    def with_terms(p: Column) -> Column:
+        listed = lambda name: lambda x: using(F.xxhash64(x), lambda h: F.coalesce(F.array_contains(F.col("terms")[F.pmod(h, F.lit(_LISTS))][name], h), F.lit(False)))
+        marked = lambda rest: F.concat(*[spans(rest, F.lit(f"[{_LETTERS}]++"), listed(name), kind) for name, kind in (("softer", 4), ("harder", 5))])
+        return F.struct(p["text"].alias("text"), F.array_sort(F.concat(p["found"], using(_apart(p["text"], p["found"]), marked))).alias("found"))
+
+    found = found.withColumn("pieces", F.when(F.col("terms").isNotNull(), F.transform("pieces", with_terms)).otherwise(F.col("pieces")))
+    return found.select("doc_id", _in_text(F.col("pieces")).alias("spans"), F.array_join(F.transform("pieces", lambda p: _redacted(p["text"], p["found"])), "").alias("sanitised"))
+
+
+def _in_text(parts: Column) -> Column:
+    """The spans of all pieces, by their places in the whole text."""
+    ends = F.aggregate(parts, F.array(F.lit(0)), lambda ends, p: F.concat(ends, F.array(F.element_at(ends, -1) + F.length(p["text"]))))
+    moved = lambda s, at: F.struct((s["start"] + at).alias("start"), s["kind"].alias("kind"), (s["end"] + at).alias("end"), s["value"].alias("value"))
+    placed = F.zip_with(parts, F.slice(ends, F.lit(1), F.size(parts)), lambda p, at: F.transform(p["found"], lambda s: moved(s, at)))
+    return F.flatten(placed)
 
 
 def _redacted(text: Column, found: Column) -> Column:

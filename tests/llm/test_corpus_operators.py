@@ -200,6 +200,26 @@ def test_terms_of_rare_entities(spark):
     assert got[3].sanitised.endswith(" [email], [term]") and got[200].sanitised == f"{far} copied"
 
 
+def test_terms_found_elsewhere_stay_in_a_large_corpus(spark):
+    # Made-up address; "ledger" stands beside it once and once without it.
+    texts = ["ledger of ann.example@mail.test", "a ledger"] + [f"plain{i} words" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.sanitised for r in sanitise(docs).where("doc_id < 2").collect()}
+    assert found[0].startswith("ledger ") and found[1] == "a ledger"
+
+
+def test_long_contact_lists(spark):
+    # Made-up addresses and numbers.
+    lines = [f"Nam\u00e9 {i} person{i}@mail.test 10.0.{i % 300}.7 +49 (30) {1000000 + i}" for i in range(20_000)]
+    text = "\n".join(lines)
+    row = sanitise(spark.createDataFrame([(1, text), (2, text[:9000].replace("\n", " "))], "doc_id long, text string")).where("doc_id = 1").first()
+    emails = [(m.start(), m.end()) for m in re.finditer(r"person\d+@mail\.test", text)]
+    assert [(s.start, s.end) for s in row.spans if s.kind == 0] == emails
+    assert sum(s.kind == 1 for s in row.spans) == sum(i % 300 < 256 for i in range(20_000))
+    assert all(text[s.start : s.end] == s.value for s in row.spans)
+    assert row.sanitised.count("[email]") == 20_000 and row.sanitised.count("\n") == 19_999
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some with control strings and escapes.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant"), (1, 1, "assistant", "<\\|x|> <|"), (1, 2, "assistant", None), (2, 0, None, "a\nb"), (2, None, "a\nb", "")]
