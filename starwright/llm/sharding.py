@@ -36,16 +36,31 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, wanted: int) -> int:
-    """Hypergeometric draw; beyond the 10^9 rows numpy takes, its normal limit."""
+    """Hypergeometric draw; numpy takes fewer than 10^9 rows."""
     if not wanted or not good:
         return 0
     if not bad:
         return wanted
     if good + bad < 10**9:
         return int(rng.hypergeometric(good, bad, wanted))
-    mean, share = wanted * good / (good + bad), wanted / (good + bad)
-    spread = (mean * (bad / (good + bad)) * (1 - share)) ** 0.5
-    return int(min(max(round(rng.normal(mean, spread)), wanted - bad, 0), good, wanted))
+    return draw_by_inversion(rng, good, bad, wanted)
+
+
+def draw_by_inversion(rng: np.random.Generator, good: int, bad: int, wanted: int) -> int:
+    """Hypergeometric draw from the distribution's own probabilities, for any number of rows.
+
+    They follow from their ratios. Counts twelve standard deviations from the
+    mean are together less likely than a random double can tell from 0.
+    """
+    total = good + bad
+    mean = wanted * good / total
+    reach = int(12 * (mean * (bad / total) * (1 - wanted / total)) ** 0.5) + 64
+    low, high = max(int(mean) - reach, wanted - bad, 0), min(int(mean) + reach, good, wanted)
+    k = np.arange(low, high, dtype=np.int64)
+    ratios = np.log(good - k) + np.log(wanted - k) - np.log(k + 1) - np.log(bad - wanted + k + 1)
+    logs = np.concatenate([[0.0], np.cumsum(ratios)])
+    upto = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(upto, rng.random() * upto[-1], side="right"))
 
 
 def shard_rows(df: DataFrame, shards: int, seed: int = 11) -> DataFrame:
