@@ -7,10 +7,11 @@
    at least one part of two similar sets is identical. Documents meet in the
    tile of each (band, part, content of the part).
 2. Similar sets share not one tile but at least their number of filled parts less
-   the elements that may differ. Sets that share fewer tiles with any others are out:
-   text that many documents have in common makes no candidates by itself. What is
-   left gives one edge per tile and set, and connected components of these edges
-   are candidate groups.
+   the elements that may differ. Sets that share fewer tiles with any others are out.
+   Of as many tiles as have to be shared, the rarest one is always among a set's rarest, so
+   every set leaves out its most frequent ones, one less than it has to share: text that
+   many documents have in common makes no candidates by itself. What is left gives one
+   edge per tile and set, and connected components of these edges are candidate groups.
 3. A large candidate group is cut into blocks, and every two of them are compared in a
    task of their own. Bitmap signatures bound the overlap from above by
    counting bits, and all pairs that pass are decided exactly by their common
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.rows import keep_best, numbered
@@ -269,8 +270,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     sizes = stored(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "shingle-sets")
     common = stored(by_key(named.mapInArrow(tiles, "tile long, node long, band long"), "tile", "node").mapInArrow(shared, "tile long, node long, band long"), "shared-tiles")
-    enough = common.groupBy("node", "band").count().where("count >= band % 1099511627776").select("node", "band")
-    edges = by_key(common.join(enough, ["node", "band"]).select("tile", "node"), "tile", "node").mapInArrow(meet, "src long, dst long").distinct()
+    frequent = common.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("tile")))
+    of_set = frequent.groupBy("node", "band").agg(F.array_sort(F.collect_list(F.struct("sets", "tile"))).alias("tiles"))
+    more = F.size("tiles") - F.expr("int(band % 1099511627776)")
+    rare = of_set.where(more >= 0).select("node", F.explode(F.slice("tiles", F.lit(1), more + 1)["tile"]).alias("tile"))
+    edges = by_key(rare.select("tile", "node"), "tile", "node").mapInArrow(meet, "src long, dst long").distinct()
     groups = connected_components(edges)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

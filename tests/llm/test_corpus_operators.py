@@ -91,6 +91,25 @@ def test_short_similar_texts_share_enough_tiles():
         assert any(sum(x[0] == band for x in shared) >= max(a, b) for band, a, b in shared)
 
 
+def test_common_openings_make_no_candidates(spark, monkeypatch):
+    groups = []
+
+    def watched(edges):
+        groups.append(components(edges))
+        return groups[-1]
+
+    components = similarity.connected_components
+    monkeypatch.setattr(similarity, "connected_components", watched)
+    # Pairs of similar texts; all of them open with the same words.
+    opening, rows = words(1, 12), []
+    for i in range(60):
+        own = words(100 + i, 60)
+        rows += [(2 * i, f"{opening} {own}"), (2 * i + 1, f"{opening} {own} end")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+    assert max(r["count"] for r in groups[0].groupBy("component").count().collect()) < 10
+
+
 def test_every_link_counts(spark):
     rng, base, rows = random.Random(7), words(1, 40).split(), []
     for i in range(700):
