@@ -5,7 +5,8 @@
    allow the wanted similarity share a band. Within a band the hash space is
    cut into more parts than two similar sets can have differing elements, so
    at least one part of two similar sets is identical. Documents meet in the
-   tile of each (band, part, content of the part).
+   tile of each (band, part, content of the part) that isn't empty. Small sets fill few
+   parts, so they also meet in the tiles of their first elements.
 2. Similar sets share not one tile but at least their number of filled parts less
    the elements that may differ. Sets that share fewer tiles with any others are out.
    Of as many tiles as have to be shared, the rarest one is always among a set's rarest, so
@@ -78,10 +79,15 @@ def tile_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         filled = cuts[1:] > cuts[:-1]
         content = total[cuts[1:]] - total[cuts[:-1]]
         found = mix(content + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-        # Empty parts tell nothing and are only needed where too few are filled.
-        # A similar set may leave its own empty parts out, so one shared tile has to do there.
-        enough = int(filled.sum()) - differing
-        keys.append(found[filled] if enough > 0 else found)
+        found = found[filled]
+        enough = len(found) - differing
+        if enough <= 0:
+            # Two small sets may have only empty parts alike, and those are alike in all small sets.
+            # But their smallest common element is among the first of either set, before
+            # the last ones that a similar set has to share.
+            least = -(-n * percent // 100)
+            found = np.concatenate((found, mix(grams[: n - least + 1] + mix(np.array([parts + (band << 32)], np.uint64)))))
+        keys.append(found)
         bands.append(np.full(len(keys[-1]), (band << 40) + max(enough, 1)))
         band -= 1
     return np.concatenate(keys), np.concatenate(bands)

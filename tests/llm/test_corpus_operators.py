@@ -110,6 +110,11 @@ def test_common_openings_make_no_candidates(spark, monkeypatch):
     assert max(r["count"] for r in groups[0].groupBy("component").count().collect()) < 10
 
 
+def test_small_sets_share_no_tile_without_a_common_element():
+    tiles = [set(tile_keys(next(shingle_sets(pa.array([text]), 4)), 80)[0].tolist()) for text in ("a b c d e", "f g h i j", "k l")]
+    assert not tiles[0] & tiles[1] and not tiles[0] & tiles[2]
+
+
 def test_every_link_counts(spark):
     rng, base, rows = random.Random(7), words(1, 40).split(), []
     for i in range(700):
