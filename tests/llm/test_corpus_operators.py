@@ -257,6 +257,16 @@ def test_chat_round_trip(spark):
     assert len(examples) == 2 and all(e.prompt.endswith("<|im_start|>assistant\n") for e in examples)
 
 
+def test_every_assistant_turn_is_an_example_with_its_context(spark):
+    # Made-up turns.
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e"), (2, 0, "assistant", "f")]
+    rows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).orderBy("conv_id", "example").collect()
+    said = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in turns]
+    assert [r.text for r in rows] == ["".join(said[:2]), "".join(said[:4]), "".join(said[:5]), said[5]]
+    assert [r.target_start and r.text[r.target_start : r.target_start + r.target_chars] for r in rows] == ["b", "d", None, "f"]
+    assert [r.complete for r in rows] == [False, False, True, True]
+
+
 def test_shards(spark, docs):
     many = docs.unionByName(docs).crossJoin(spark.range(7).select(F.lit(1).alias("one")))
     rows = shard_rows(many, 5).collect()
