@@ -16,7 +16,7 @@ from starwright import jobs
 
 
 # Helpers in the jobs module that share the job signature but are not jobs.
-HELPERS = {"star", "extract_lines"}
+HELPERS = {"star", "extract_lines", "all_deliveries", "operated"}
 
 
 def available_jobs() -> list[str]:
@@ -24,8 +24,9 @@ def available_jobs() -> list[str]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_") or name in HELPERS:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "source_dir"]:
+        params = inspect.signature(fn).parameters
+        required = [p for p in params if params[p].default is inspect.Parameter.empty]
+        if required == ["spark", "source_dir"]:
             names.append(name)
     return sorted(names)
 
