@@ -7,11 +7,11 @@ or repeating input.
 
 * :func:`start_silver_sales` -- stateless cleaning into a Parquet file sink
   (exactly-once through the sink's commit log).
-* :func:`start_sales_trends` -- stateful aggregation per (order month, order)
-  with no watermark, so late, backdated lines still update their month; each
-  micro-batch's updated groups are written under their batch id (a replayed
-  batch overwrites its own output) and :func:`sales_trends_result` folds the
-  latest state of every group into monthly totals.
+* :func:`start_sales_trends` -- totals per (order month, order), kept for good, so
+  late, backdated lines still update their month. This state is stored as what
+  each micro-batch adds to it, under the batch id of the checkpoint (a replayed
+  batch overwrites its own part), so a batch costs the same however many orders
+  came before; :func:`sales_trends_result` adds the parts up to monthly totals.
 * :func:`start_customer_upsert` -- every micro-batch merged into the stored
   silver customer table by :func:`starwright.plans.merges.merge_customers`,
   whose rule is associative and idempotent, so batch boundaries, arrival order
@@ -71,37 +71,26 @@ def start_sales_trends(
     available_now: bool = True,
 ) -> StreamingQuery:
     lines = silver_sales(read_landing(spark, "crm_sales_details", landing, max_files_per_trigger), as_of)
-    per_order = (
-        lines.where(F.col("sls_order_dt").isNotNull())
-        .groupBy(month_start("sls_order_dt").alias("order_month"), "sls_ord_num")
-        .agg(
+
+    def add_to_state(batch: DataFrame, batch_id: int) -> None:
+        per_order = batch.groupBy(month_start("sls_order_dt").alias("order_month"), "sls_ord_num").agg(
             F.count(F.lit(1)).alias("line_count"),
             F.sum("sls_sales").cast("bigint").alias("total_sales"),
             F.sum("sls_quantity").cast("bigint").alias("total_quantity"),
         )
-    )
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_out}/batch_id={batch_id}")
+        per_order.write.mode("overwrite").parquet(f"{state_out}/batch_id={batch_id}")
 
-    writer = (
-        per_order.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_updates)
-    )
+    dated = lines.where(F.col("sls_order_dt").isNotNull())
+    writer = dated.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_to_state)
     return _trigger(writer, available_now).start()
 
 
 def sales_trends_result(spark: SparkSession, state_out: str) -> DataFrame:
-    """Monthly totals from the latest state of every (month, order) group."""
-    updates = spark.read.parquet(state_out)
-    latest = updates.groupBy("order_month", "sls_ord_num").agg(
-        F.max_by(F.struct("line_count", "total_sales", "total_quantity"), "batch_id").alias("s")
-    )
-    return latest.groupBy("order_month").agg(
-        F.sum("s.line_count").cast("bigint").alias("line_count"),
-        F.coalesce(F.sum("s.total_sales"), F.lit(0)).cast("bigint").alias("total_sales"),
-        F.coalesce(F.sum("s.total_quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
+    """Monthly totals from what all micro-batches added to each (month, order) group."""
+    amounts = ("line_count", "total_sales", "total_quantity")
+    orders = spark.read.parquet(state_out).groupBy("order_month", "sls_ord_num").agg(*[F.sum(c).alias(c) for c in amounts])
+    return orders.groupBy("order_month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in amounts],
         F.count("sls_ord_num").alias("order_count"),
     )
 
