@@ -1,8 +1,11 @@
 """Settings that keep the tasks of larger tables small."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from starwright.session import configure
+from starwright import jobs
+from starwright.schemas import BRONZE, SOURCE_TABLES
+from starwright.session import RECOMMENDED_CONF, configure
 
 
 def test_shuffles_are_cut_into_many_small_shares(spark):
@@ -15,3 +18,12 @@ def test_shuffles_are_cut_into_many_small_shares(spark):
     finally:
         for key, value in smallest.items():
             spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("job", [jobs.exact_duplicate_rows])
+def test_checks_of_raw_tables_bring_the_settings_along(spark, scratch, job):
+    for table in SOURCE_TABLES:
+        spark.createDataFrame([], BRONZE[table]).write.parquet(f"{scratch}/{table}.parquet")
+    fresh = spark.newSession()
+    job(fresh, scratch)
+    assert {key: fresh.conf.get(key) for key in RECOMMENDED_CONF} == RECOMMENDED_CONF
