@@ -20,7 +20,7 @@ def test_shuffles_are_cut_into_many_small_shares(spark):
             spark.conf.set(key, value)
 
 
-@pytest.mark.parametrize("job", [jobs.exact_duplicate_rows])
+@pytest.mark.parametrize("job", [jobs.exact_duplicate_rows, jobs.column_profile])
 def test_checks_of_raw_tables_bring_the_settings_along(spark, scratch, job):
     for table in SOURCE_TABLES:
         spark.createDataFrame([], BRONZE[table]).write.parquet(f"{scratch}/{table}.parquet")
