@@ -15,6 +15,7 @@ import os
 import sys
 from collections.abc import Iterator, Mapping
 from types import SimpleNamespace
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,14 @@ from pyspark.sql import functions as F
 
 from starwright.session import scratch_path
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 _CACHE = "starwright word ids"
 #: Words whose ids a worker keeps: twice as many at most, those not seen for long are dropped.
 _KEPT_WORDS = 250_000
+#: Stands between words that are encoded in one call, and how many words that are.
+_MARK, _GROUP = "\x01", 64
 
 
 def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -54,12 +60,11 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                 if len(kept.ids) > _KEPT_WORDS:
                     kept.ids, kept.older = {"": b""}, kept.ids
                 known, older = kept.ids, kept.older
-                new = {w for words in texts for w in words if w not in known}
+                new = set().union(*texts).difference(known)
                 known.update((w, older[w]) for w in new if w in older)
                 new = [w for w in new if w not in known]
-                for word, found in zip(new, kept.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, kind).tobytes()
-                ids = [b"".join([known[w] for w in words]) + end for words in texts]
+                known.update(zip(new, word_ids(kept.tokenizer, new, kind)))
+                ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
                 sizes = pa.array([len(x) // kind.itemsize for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], part["source"], sizes, pa.array(ids, pa.binary())], ["row", "doc_id", "source", "n", "ids"])
 
@@ -69,6 +74,27 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def word_ids(tokenizer: Tokenizer, words: list[str], kind: np.dtype) -> Iterator[bytes]:
+    """The ids of each word, encoded apart from all others.
+
+    An encoding costs more for its call than for a word, so groups of words share one,
+    with a mark between them. Where other ids than the marks' look like a mark, or
+    the tokenizer has no single id for it, every word gets a call of its own.
+    """
+    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    groups = [words[at : at + _GROUP] for at in range(0, len(words), _GROUP)]
+    joined = tokenizer.encode_batch_fast([f" {_MARK} ".join(g) for g in groups], add_special_tokens=False) if len(mark) == 1 else [None] * len(groups)
+    for group, found in zip(groups, joined):
+        ids = np.array(found.ids if found else [], kind)
+        marks = np.flatnonzero(ids == mark[0]) if found else ids
+        if found and len(marks) == len(group) - 1:
+            raw, size = ids.tobytes(), kind.itemsize
+            ends = [*(marks * size).tolist(), len(raw)]
+            yield from (raw[start:end] for start, end in zip([0, *(end + size for end in ends)], ends))
+        else:
+            yield from (np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast(group, add_special_tokens=False))
+
+
 def _id_type(vocabulary: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
